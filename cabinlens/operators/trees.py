@@ -15,10 +15,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_NODES = 1_000_000
+# Ensembles up to this many nodes compile into one SQL expression; larger ones would
+# exceed the JVM's 64 KB method limit and are scored by an Arrow-batched pandas UDF.
+MAX_EXPRESSION_NODES = 1_200
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,10 @@ class Ensemble:
 
     trees: tuple[Tree, ...]
 
+    @property
+    def size(self) -> int:
+        return sum(len(t.feature) for t in self.trees)
+
     @property
     def features(self) -> list[str]:
         """Distinct features the ensemble tests, in first-seen order."""
@@ -139,11 +147,33 @@ def load_ensemble(nodes: DataFrame, version: str) -> Ensemble:
     return Ensemble(tuple(trees))
 
 
+def log_odds_udf(ensemble: Ensemble):
+    """A pandas UDF computing the ensemble's log-odds from its feature columns."""
+    feats = ensemble.features
+
+    @F.pandas_udf("double")
+    def log_odds(*cols: pd.Series) -> pd.Series:
+        values = {f: pd.to_numeric(c, errors="coerce").astype(float).to_numpy()
+                  for f, c in zip(feats, cols)}
+        n = len(cols[0]) if cols else 0
+        return pd.Series(ensemble.log_odds(values, n))
+
+    return log_odds(*[F.col(f).cast("double") for f in feats]) if feats else F.lit(
+        float(sum(t.value[0] for t in ensemble.trees)))
+
+
+def log_odds_column(ensemble: Ensemble) -> Column:
+    """The ensemble's log-odds: a compiled SQL expression, or a pandas UDF when large."""
+    if ensemble.size <= MAX_EXPRESSION_NODES:
+        return ensemble.log_odds_column()
+    return log_odds_udf(ensemble)
+
+
 def score(df: DataFrame, ensemble: Ensemble, keep: list[str] | None = None) -> DataFrame:
     """Add log_odds, probability = 1 / (1 + exp(-log_odds)) and prediction (1 only when
     log_odds > 0) to ``df``; values are read in the table's own units."""
     keep = keep if keep is not None else df.columns
-    lo = ensemble.log_odds_column()
+    lo = log_odds_column(ensemble)
     scored = df.select(*keep, lo.alias("log_odds"))
     return scored.withColumns({
         "probability": F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("log_odds"))),
