@@ -128,6 +128,12 @@ class Encoder:
         return df.select(*keep, F.array(*[c for _, c in named]).alias("features"),
                          F.array(*[F.lit(n) for n, _ in named]).alias("names"))
 
+    def check(self, df: DataFrame) -> None:
+        """Encode every row once and discard the result: raises on an unseen category."""
+        encoded = self.encode(df, [])
+        total = F.aggregate("features", F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+        encoded.agg(F.sum(total)).collect()
+
     def thresholds_to_units(self, name: str, threshold: float) -> tuple[str, float]:
         """Map a split on an encoded column back to (feature-table column, threshold)."""
         if name in self.scaler.stats:

@@ -58,6 +58,13 @@ class Ensemble:
                     seen.setdefault(f, None)
         return list(seen)
 
+    def renamed(self, mapping: dict[str, str]) -> "Ensemble":
+        """The same ensemble reading renamed feature columns."""
+        return Ensemble(tuple(
+            Tree(tuple(mapping.get(f, f) if f is not None else None for f in t.feature),
+                 t.threshold, t.default_left, t.left, t.right, t.value, t.is_leaf)
+            for t in self.trees))
+
     def thresholds(self, feature: str) -> np.ndarray:
         """Sorted distinct thresholds at which ``feature`` is tested."""
         vals = [t.threshold[i] for t in self.trees for i, f in enumerate(t.feature) if f == feature]

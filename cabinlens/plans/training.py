@@ -189,7 +189,9 @@ def experiment(spark: SparkSession, data_dir: str, version: str, n_trials: int =
     mv = presets.model_version(version)
     _, params, _ = train.best_trial(_trials(spark, data_dir, mv.label, n_trials, seed))
     model = fit_version(spark, data_dir, mv.label, params)
-    scored = _score_splits(model, version_rows(spark, data_dir, mv.label))
+    rows = version_rows(spark, data_dir, mv.label)
+    model.encoder.check(rows)  # a category unseen in training fails the run
+    scored = _score_splits(model, rows)
     plain = spark.createDataFrame(_report(scored, {"test": "Test", "train": "Train"}).collect(),
                                   _REPORT_SCHEMA)
     shuffled = shuffled_report(spark, data_dir, mv.label, params)
