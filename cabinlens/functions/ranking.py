@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 DEFAULT_BUCKETS = 64
 DEFAULT_SALT = 1024
@@ -85,10 +86,15 @@ def row_positions(df: DataFrame, order_col: str, group_cols: Sequence[str] = (),
     sub-groups by a seeded random draw, so even a key holding a third of the rows is
     numbered by many tasks.  Steps: count rows per (group, key, sub-group), prefix
     sums over those counts, join the offsets back, number rows within each sub-group.
+
+    The salted rows are persisted so that the counting pass and the numbering pass see
+    the same sub-group of every row even when the input's row order is not
+    reproducible (for example after a round-robin repartition).
     """
     group_cols = list(group_cols)
     tb = tiebreak if tiebreak is not None else F.lit(0)
-    salted = df.withColumns({"_sub": F.floor(F.rand(seed) * salt).cast("int"), "_tb": tb})
+    salted = df.withColumns({"_sub": F.floor(F.rand(seed) * salt).cast("int"), "_tb": tb}) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     keys = [*group_cols, order_col, "_sub"]
     counts = salted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     offsets = prefix_sums(counts, [order_col, "_sub"], ["_n"], group_cols, buckets)
