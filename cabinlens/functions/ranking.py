@@ -58,6 +58,8 @@ def prefix_sums(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str
     """
     order_cols, sum_cols, group_cols = list(order_cols), list(sum_cols), list(group_cols)
     lead = order_cols[0]
+    # The aggregated input is read twice (bucket boundaries, then sums): keep it.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     bounds = quantile_boundaries(df, lead, buckets)
     with_bucket = df.withColumn("_bucket", bucket_index(F.col(lead), bounds))
     totals = with_bucket.groupBy(*group_cols, "_bucket").agg(

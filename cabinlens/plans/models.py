@@ -6,6 +6,8 @@ model store for freshly trained models); the rows are the version's feature tabl
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,24 +78,27 @@ def evaluate_job(spark: SparkSession, data_dir: str, versions=None,
     """Score the test split with each stored model version and store its metrics.
 
     ``versions`` defaults to every version present in the model table; a named
-    version that has no stored trees is an error.  Metrics of each version replace
-    the earlier ones in the metrics store.
+    version that has no stored trees is an error.  All versions are scored in one
+    plan (one scan of the test split per version, unioned), reported with one
+    grouped aggregation, and written with one partitioned write that replaces
+    exactly the written versions' metrics.
     """
     store_root = store_root or work_path(spark, "store")
     nodes = read_table(spark, data_dir, "model_nodes")
     if versions is None:
         present = [r[0] for r in nodes.select("model_version").distinct().collect()]
         versions = [v for v in presets.MODEL_VERSIONS if v in present]
-    results = []
-    for v in versions:
-        label = presets.model_version(v).label
+    labels = [presets.model_version(v).label for v in versions]
+    scored = None
+    for label in labels:
         ensemble = trees.load_ensemble(nodes, label)
-        scored = scored_rows(spark, data_dir, label, ("test",), ensemble)
-        report = evaluate.classification_report(scored)
-        auc = evaluate.roc_auc(scored).select("split", "auc")
-        metrics = report.join(auc, "split").select(
-            F.lit(label).alias("model_version"), "accuracy", "precision", "recall", "f1_score",
-            "auc", "support")
-        stores.save_metrics(metrics, store_root, label)
-        results.append(label)
-    return stores.load_metrics(spark, store_root).where(F.col("model_version").isin(results))
+        one = scored_rows(spark, data_dir, label, ("test",), ensemble) \
+            .withColumn("model_version", F.lit(label))
+        scored = one if scored is None else scored.unionByName(one)
+    report = evaluate.classification_report(scored, group="model_version")
+    auc = evaluate.roc_auc(scored, group="model_version").select("model_version", "auc")
+    metrics = report.join(auc, "model_version").select(
+        "accuracy", "precision", "recall", "f1_score", "auc", "support", "model_version")
+    metrics.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("model_version").json(os.path.join(store_root, "metrics"))
+    return stores.load_metrics(spark, store_root).where(F.col("model_version").isin(labels))
