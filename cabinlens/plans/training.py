@@ -183,14 +183,23 @@ def _round(df: DataFrame, digits: int = 3) -> DataFrame:
                                      ("accuracy", "precision", "recall", "f1_score", "auc")], "support")
 
 
+def check_encodable(spark: SparkSession, data_dir: str, version: str) -> None:
+    """Fail when a version's rows hold a category its training rows do not (before any fit)."""
+    mv = presets.model_version(version)
+    rows = version_rows(spark, data_dir, mv.label)
+    encoder = fit_encoder(rows.where(F.col("split") == "train"), mv.numeric_inputs,
+                          mv.categorical_inputs, list(mv.passthrough))
+    encoder.check(rows)
+
+
 def experiment(spark: SparkSession, data_dir: str, version: str, n_trials: int = presets.N_TRIALS,
                seed: int = presets.SEARCH_SEED) -> DataFrame:
     """Tune, refit the best trial on all training rows, report plain and shuffled scores."""
     mv = presets.model_version(version)
+    check_encodable(spark, data_dir, mv.label)
     _, params, _ = train.best_trial(_trials(spark, data_dir, mv.label, n_trials, seed))
     model = fit_version(spark, data_dir, mv.label, params)
     rows = version_rows(spark, data_dir, mv.label)
-    model.encoder.check(rows)  # a category unseen in training fails the run
     scored = _score_splits(model, rows)
     plain = spark.createDataFrame(_report(scored, {"test": "Test", "train": "Train"}).collect(),
                                   _REPORT_SCHEMA)
@@ -205,7 +214,13 @@ def run_experiment(spark: SparkSession, data_dir: str,
 
 
 def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The experiment of all five model versions, stacked and tagged with the version."""
+    """The experiment of all five model versions, stacked and tagged with the version.
+
+    Every version is checked for encodability first, so a version that cannot be
+    encoded fails the run before any model is fitted.
+    """
+    for label in presets.MODEL_VERSIONS:
+        check_encodable(spark, data_dir, label)
     out = None
     for label in presets.MODEL_VERSIONS:
         rows = experiment(spark, data_dir, label).select(F.lit(label).alias("model_version"), "*")
