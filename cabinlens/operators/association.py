@@ -2,8 +2,7 @@
 
 The number of scans does not grow with the number of column pairs:
 
-* one wide aggregation gives every variance and co-variance (Pearson r, and the
-  totals the correlation ratio needs);
+* one covariance matrix per group (Spark ML ``Correlation``) gives every Pearson r;
 * one unpivot of the nominal columns, aggregated per (column, level), gives every
   group mean for the correlation ratio;
 * one unpivot of the nominal pairs, aggregated per cell, gives every contingency
@@ -18,9 +17,12 @@ are completed explicitly).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,24 +37,25 @@ def _filled(df: DataFrame, col: str, as_text: bool) -> Column:
 def pearson_pairs(df: DataFrame, numeric: Sequence[str], group: str = "split") -> DataFrame:
     """(group, column_a, column_b, value) Pearson r for every pair of ``numeric``, in order.
 
-    A zero variance scores 0.
+    Per group, Spark ML's ``Correlation`` builds the centred covariance matrix with a
+    tree aggregation of dense BLAS updates (one p x p matrix per task), instead of one
+    SQL aggregate per pair.  Only the p x p matrix reaches the driver.  A zero
+    variance scores 0.
     """
-    filled = df.select(group, *[_filled(df, c, False).alias(f"_x{i}") for i, c in enumerate(numeric)])
-    pairs = list(combinations(range(len(numeric)), 2))
-    aggs = [F.var_pop(f"_x{i}").alias(f"_v{i}") for i in range(len(numeric))]
-    aggs += [F.covar_pop(f"_x{i}", f"_x{j}").alias(f"_c{i}_{j}") for i, j in pairs]
-    wide = filled.groupBy(group).agg(*aggs)
-
-    def r(i: int, j: int) -> Column:
-        vi, vj = F.col(f"_v{i}"), F.col(f"_v{j}")
-        return F.when((vi > 0) & (vj > 0), F.col(f"_c{i}_{j}") / F.sqrt(vi * vj)).otherwise(F.lit(0.0))
-
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(numeric[i]).alias("column_a"), F.lit(numeric[j]).alias("column_b"),
-                 r(i, j).alias("value"))
-        for i, j in pairs
-    ])).alias("kv")
-    return wide.select(group, stacked).select(group, "kv.*")
+    spark = df.sparkSession
+    names = [f"_x{i}" for i in range(len(numeric))]
+    filled = df.select(group, *[_filled(df, c, False).alias(n) for c, n in zip(numeric, names)])
+    vectors = VectorAssembler(inputCols=names, outputCol="_v").transform(filled).select(group, "_v")
+    groups = [r[0] for r in filled.select(group).distinct().collect()]
+    rows = []
+    for g in groups:
+        matrix = Correlation.corr(vectors.where(F.col(group) == F.lit(g)), "_v", "pearson").first()[0]
+        m = matrix.toArray()
+        for i, j in combinations(range(len(numeric)), 2):
+            v = float(m[i, j])
+            rows.append((g, numeric[i], numeric[j], 0.0 if math.isnan(v) else v))
+    schema = f"{group} string, column_a string, column_b string, value double"
+    return spark.createDataFrame(rows, schema)
 
 
 def correlation_ratio_pairs(df: DataFrame, nominal: Sequence[str], numeric: Sequence[str],

@@ -276,6 +276,9 @@ def region_statistics(rows: DataFrame, ensemble: Ensemble, inputs: Sequence[str]
                 regions[f] = feature_regions(ensemble, f)
     cols = list(dict.fromkeys(inputs + [c for p in pairs for c in p] + ensemble.features))
 
+    feats = ensemble.features
+    fpos = {f: k for k, f in enumerate(feats)}
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             n = len(pdf)
@@ -283,7 +286,10 @@ def region_statistics(rows: DataFrame, ensemble: Ensemble, inputs: Sequence[str]
                 continue
             vals = _frame_values(pdf, cols)
             y = pdf[label].to_numpy() if label else None
-            full = ensemble.log_odds(vals, n)
+            mat = np.empty((n, max(1, len(feats))))
+            for k, f in enumerate(feats):
+                mat[:, k] = vals[f]
+            full = ensemble.log_odds_matrix(mat, feats)
             recs = []
             # Unforced rows, under feature "" (baseline probability and accuracy).
             p0 = _sigmoid(full)
@@ -291,17 +297,19 @@ def region_statistics(rows: DataFrame, ensemble: Ensemble, inputs: Sequence[str]
             recs.append(("", -1, -1, -1, "", n, float(p0.sum()), c0))
             for f in tested:
                 thr, reps = regions[f]
-                part = split[f].testing.log_odds(vals, n)
-                rest = full - part
+                testing = split[f].testing
+                rest = full - testing.log_odds_matrix(mat, feats)
+                k = fpos[f]
+                saved = mat[:, k].copy()
                 correct_bits = []
                 for r, rep in enumerate(reps):
-                    forced = dict(vals)
-                    forced[f] = np.full(n, rep)
-                    lo = rest + split[f].testing.log_odds(forced, n)
+                    mat[:, k] = rep
+                    lo = rest + testing.log_odds_matrix(mat, feats)
                     pr = _sigmoid(lo)
                     ok = ((lo > 0).astype(int) == y) if label else np.zeros(n, dtype=bool)
                     recs.append((f, r, -1, -1, "", n, float(pr.sum()), int(ok.sum())))
                     correct_bits.append(ok)
+                mat[:, k] = saved
                 if signatures and label:
                     own = region_of(vals[f], thr)
                     sig = np.stack(correct_bits, axis=1).astype(np.int8)
@@ -311,15 +319,23 @@ def region_statistics(rows: DataFrame, ensemble: Ensemble, inputs: Sequence[str]
             for a, b in pairs:
                 ta, ra = regions[a]
                 tb, rb = regions[b]
-                part = pair_split[(a, b)].testing.log_odds(vals, n)
-                rest = full - part
+                testing = pair_split[(a, b)].testing
+                rest = full - testing.log_odds_matrix(mat, feats)
+                ka, kb = fpos.get(a), fpos.get(b)
+                saved_a = mat[:, ka].copy() if ka is not None else None
+                saved_b = mat[:, kb].copy() if kb is not None else None
                 for i, va in enumerate(ra):
                     for j, vb in enumerate(rb):
-                        forced = dict(vals)
-                        forced[a] = np.full(n, va)
-                        forced[b] = np.full(n, vb)
-                        pr = _sigmoid(rest + pair_split[(a, b)].testing.log_odds(forced, n))
+                        if ka is not None:
+                            mat[:, ka] = va
+                        if kb is not None:
+                            mat[:, kb] = vb
+                        pr = _sigmoid(rest + testing.log_odds_matrix(mat, feats))
                         recs.append((f"{a}\t{b}", i, j, -1, "", n, float(pr.sum()), 0))
+                if ka is not None:
+                    mat[:, ka] = saved_a
+                if kb is not None:
+                    mat[:, kb] = saved_b
             yield pd.DataFrame(recs, columns=REGION_SCHEMA.fieldNames())
 
     stats = rows.select(*cols, *([label] if label else [])).mapInPandas(run, REGION_SCHEMA)

@@ -79,9 +79,33 @@ class Ensemble:
 
     def log_odds(self, columns: dict[str, np.ndarray], n: int) -> np.ndarray:
         """Log-odds of ``n`` rows given feature arrays (NaN = missing)."""
+        feats = self.features
+        if not feats:
+            return np.full(n, float(sum(t.value[0] for t in self.trees)))
+        mat = np.empty((n, len(feats)))
+        for k, f in enumerate(feats):
+            mat[:, k] = np.asarray(columns[f], dtype=float)
+        return self.log_odds_matrix(mat, feats)
+
+    def log_odds_matrix(self, mat: np.ndarray, feats: list[str]) -> np.ndarray:
+        """Log-odds of the rows of ``mat``, whose columns are the features ``feats``."""
+        fidx = {f: k for k, f in enumerate(feats)}
+        n = mat.shape[0]
         out = np.zeros(n)
+        rows = np.arange(n)
         for t in self.trees:
-            out += _tree_numpy(t, columns, n)
+            node_f = np.array([fidx[f] if f is not None else 0 for f in t.feature], dtype=np.int64)
+            node = np.zeros(n, dtype=np.int64)
+            while True:
+                active = ~t.is_leaf[node]
+                if not active.any():
+                    break
+                idx = rows[active]
+                cur = node[idx]
+                x = mat[idx, node_f[cur]]
+                go_left = np.where(np.isnan(x), t.default_left[cur], x <= t.threshold[cur])
+                node[idx] = np.where(go_left, t.left[cur], t.right[cur])
+            out += t.value[node]
         return out
 
 
@@ -93,27 +117,6 @@ def _tree_column(t: Tree, i: int) -> Column:
     return F.when(go_left, _tree_column(t, int(t.left[i]))).otherwise(_tree_column(t, int(t.right[i])))
 
 
-def _tree_numpy(t: Tree, columns: dict[str, np.ndarray], n: int) -> np.ndarray:
-    node = np.zeros(n, dtype=np.int64)
-    feats = sorted({f for f in t.feature if f is not None})
-    fidx = {f: k for k, f in enumerate(feats)}
-    node_f = np.array([fidx[f] if f is not None else -1 for f in t.feature], dtype=np.int64)
-    mat = np.stack([np.asarray(columns[f], dtype=float) for f in feats], axis=1) if feats \
-        else np.zeros((n, 1))
-    rows = np.arange(n)
-    for _ in range(len(t.feature)):
-        active = ~t.is_leaf[node]
-        if not active.any():
-            break
-        f = np.where(active, node_f[node], 0)
-        x = mat[rows, f]
-        thr = t.threshold[node]
-        go_left = np.where(np.isnan(x), t.default_left[node], x <= thr)
-        nxt = np.where(go_left, t.left[node], t.right[node])
-        node = np.where(active, nxt, node)
-    return t.value[node]
-
-
 def load_ensemble(nodes: DataFrame, version: str) -> Ensemble:
     """Collect one version's node rows (a bounded model) into an :class:`Ensemble`.
 
