@@ -4,10 +4,10 @@ A model is a set of node rows (model_version, tree_id, node_id, feature,
 threshold, default_left, left_child, right_child, leaf_value).  Its size is fixed
 by the model, not by the data, so it is the one thing besides statistics that is
 brought to the driver (with a size check).  Scoring compiles the ensemble into a
-single Spark SQL expression (a CASE tree per tree, summed), so scoring runs in
-generated JVM code with no Python on the executors.  A NumPy evaluator of the same
-ensemble serves the operators that must score many variants of each row inside
-one Arrow batch (partial dependence, permutation importance).
+single Spark SQL expression (a CASE tree per tree, summed) while it is small enough
+for generated JVM code to stay fast; larger ensembles are scored per Arrow batch by
+a NumPy evaluator of the same trees, which also serves the operators that score
+many variants of each row (partial dependence, permutation importance).
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_NODES = 1_000_000
-# Ensembles up to this many nodes compile into one SQL expression; larger ones would
-# exceed the JVM's 64 KB method limit and are scored by an Arrow-batched pandas UDF.
-MAX_EXPRESSION_NODES = 1_200
+# Ensembles up to this many nodes compile into one SQL expression.  Larger ones make a
+# generated method too big for the JIT (it runs interpreted: 323 nodes took 4.0 s where
+# the batch evaluator took 1.3 s on 354k rows), and beyond ~1,200 nodes the method no
+# longer compiles at all, so they are scored by an Arrow-batched pandas UDF.
+MAX_EXPRESSION_NODES = 150
 
 
 @dataclass(frozen=True)
