@@ -3,9 +3,9 @@
 Binning is arithmetic on the row (``floor``) or a balanced comparison tree over
 literal edges, so it stays in generated code.  Rows are aggregated once per
 (group, feature, bin, label); data-dependent edges (the maximum of a fixed-width
-histogram, the range and quartiles of an automatic one) come from a small
-aggregate that is joined back as a broadcast of bounded size (one row per group
-and feature).
+histogram, the range and quartiles of an automatic one) come from the aggregated
+bins or from a small aggregate joined back as a broadcast of bounded size (one row
+per group and feature).
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinlens import presets
@@ -63,10 +63,11 @@ def histogram_fixed(df: DataFrame, features: Sequence[str], width: float = 10.0,
                          F.floor(F.col("x") / width).cast("bigint").alias("raw_bin"))
     counts = binned.groupBy(group, "feature", "raw_bin", label).agg(
         F.count(F.lit(1)).alias("rows"), F.max("x").alias("_max"))
-    top = counts.groupBy(group, "feature").agg(F.max("_max").alias("_fmax"))
+    # The window runs over the aggregated bins (bounded by the bin count), not over rows.
+    counts = counts.withColumn("_fmax", F.max("_max").over(Window.partitionBy(group, "feature")))
     last_edge = F.greatest(F.ceil(F.col("_fmax") / width) * width, F.lit(width))
     last_bin = (last_edge / width).cast("bigint") - 1
-    merged = (counts.join(F.broadcast(top), [group, "feature"])
+    merged = (counts
               .where(F.col("raw_bin") >= 0)
               .withColumn("bin", F.least(F.col("raw_bin"), last_bin))
               .groupBy(group, "feature", "bin", label).agg(F.sum("rows").alias("rows")))

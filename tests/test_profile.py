@@ -164,3 +164,18 @@ def test_profiles_do_not_fail_on_odd_rows(spark, odd_dir):
 def test_string_domains_keep_long_values(spark, odd_dir):
     values = [r.value for r in profiling.string_domains(spark, odd_dir).collect() if r.value]
     assert max(len(v) for v in values) > 1000
+
+
+def test_pearson_pairs_match_numpy(spark, small_dir):
+    from cabinlens import presets
+    from cabinlens.plans.survey import cleaned
+    df = cleaned(spark, small_dir)
+    numeric = ["age", "flight_distance", "departure_delay", "arrival_delay", "satisfied", "wifi_service"]
+    got = {(r.split, r.column_a, r.column_b): r.value for r in association.pearson_pairs(df, numeric).collect()}
+    pdf = df.select("split", *numeric).toPandas()
+    for split in ("train", "test"):
+        part = pdf[pdf.split == split][numeric].astype(float).fillna(0.0).to_numpy()
+        corr = np.corrcoef(part, rowvar=False)
+        for i in range(len(numeric)):
+            for j in range(i + 1, len(numeric)):
+                assert got[(split, numeric[i], numeric[j])] == pytest.approx(corr[i, j], abs=1e-9)
