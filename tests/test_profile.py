@@ -20,6 +20,9 @@ from conftest import assert_frames_match, duckdb_query
     ("pair_density", profiling.pair_density),
     ("level_rates", profiling.level_rates),
     ("load_params", models.load_params),
+    ("histogram_fixed", profiling.histogram_fixed),
+    ("segment_rates", profiling.segment_rates),
+    ("cohort_breakdown", profiling.cohort_breakdown),
 ])
 def test_matches_reference_sql(spark, odd_dir, name, query):
     expected = duckdb_query(odd_dir, reference_sql.text(name))
