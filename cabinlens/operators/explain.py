@@ -50,6 +50,18 @@ def _frame_values(pdf: pd.DataFrame, cols: Sequence[str]) -> dict[str, np.ndarra
     return out
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the default parallelism before a Python-heavy stage.
+
+    A large table already arrives in many partitions and is left alone; a table
+    stored as a few big row groups would otherwise feed one Python worker.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 # ----------------------------------------------------------------------------- Shapley values
 
 
@@ -210,8 +222,8 @@ def shap_values(rows: DataFrame, ensemble: Ensemble, inputs: Sequence[str], back
                 out[e] = np.repeat(pdf[e].to_numpy(), p)
             yield out
 
-    return rows.select("row_id", "id", *inputs, *[e for e in extra if e not in inputs]) \
-        .mapInPandas(explain, schema)
+    narrow = rows.select("row_id", "id", *inputs, *[e for e in extra if e not in inputs])
+    return spread(narrow).mapInPandas(explain, schema)
 
 
 # ----------------------------------------------------------------------------- regions
@@ -338,7 +350,7 @@ def region_statistics(rows: DataFrame, ensemble: Ensemble, inputs: Sequence[str]
                     mat[:, kb] = saved_b
             yield pd.DataFrame(recs, columns=REGION_SCHEMA.fieldNames())
 
-    stats = rows.select(*cols, *([label] if label else [])).mapInPandas(run, REGION_SCHEMA)
+    stats = spread(rows.select(*cols, *([label] if label else []))).mapInPandas(run, REGION_SCHEMA)
     return stats.groupBy("feature", "region", "region_2", "own_region", "signature").agg(
         F.sum("rows").alias("rows"), F.sum("sum_probability").alias("sum_probability"),
         F.sum("correct").alias("correct"))
