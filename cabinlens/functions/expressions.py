@@ -70,3 +70,22 @@ def value_text(col: Column | str) -> Column:
     """A value as exact text: integers in plain decimal, strings unchanged."""
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("string")
+
+
+def decode_flag(col: Column | str, one: str, zero: str) -> Column:
+    """Text for a 0/1 flag: ``one`` where the flag is 1, ``zero`` otherwise (NULL included)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c == 1, F.lit(one)).otherwise(F.lit(zero))
+
+
+def segment_mask(col: Column | str, op: str, value=None) -> Column:
+    """Row mask of a segment: ``'=='`` (NULL-safe equality), ``'!='`` (its complement, so
+    NULL rows are inside) or ``'missing'`` (NULL or NaN)."""
+    c = F.col(col) if isinstance(col, str) else col
+    if op == "==":
+        return c.eqNullSafe(F.lit(value))
+    if op == "!=":
+        return ~c.eqNullSafe(F.lit(value))
+    if op == "missing":
+        return c.isNull() | F.coalesce(F.isnan(c.try_cast("double")), F.lit(False))
+    raise ValueError(f"unknown segment operator {op!r}")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinlens import presets
+from cabinlens.functions.expressions import decode_flag
 
 
 def share_in_group(counts: DataFrame, group_cols: Sequence[str], count_col: str = "rows",
@@ -94,8 +95,7 @@ def segment_rates(df: DataFrame, group: str = "split", label: str = presets.TARG
 
     ``in_segment`` is false for every row outside the segment, NULL included.
     """
-    travel_type = F.when(F.col("is_personal_travel") == 1, F.lit(presets.PERSONAL_VALUE)) \
-        .otherwise(F.lit(presets.BUSINESS_TRAVEL_VALUE))
+    travel_type = decode_flag("is_personal_travel", presets.PERSONAL_VALUE, presets.BUSINESS_TRAVEL_VALUE)
     in_business_class = F.coalesce(F.col("class") == F.lit(presets.BUSINESS_CLASS_VALUE), F.lit(False))
     in_business_travel = travel_type == F.lit(presets.BUSINESS_TRAVEL_VALUE)
     settings = F.explode(F.array(

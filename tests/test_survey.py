@@ -94,3 +94,14 @@ def test_build_feature_tables_replaces_tables(spark, small_dir, tmp_path):
     assert len(first) == 10
     train_rows = spark.read.parquet(f"{small_dir}/train_raw.parquet").count()
     assert first[("features_v4", "train")] == train_rows
+
+
+def test_segment_mask_and_decode_flag(spark):
+    from cabinlens.functions.expressions import decode_flag, segment_mask
+    df = spark.createDataFrame([("Business",), ("Eco",), (None,)], "c string")
+    assert [r[0] for r in df.select(segment_mask("c", "==", "Business")).collect()] == [True, False, False]
+    assert [r[0] for r in df.select(segment_mask("c", "!=", "Business")).collect()] == [False, True, True]
+    assert [r[0] for r in df.select(segment_mask("c", "missing")).collect()] == [False, False, True]
+    flags = spark.createDataFrame([(1,), (0,), (None,)], "f bigint")
+    got = [r[0] for r in flags.select(decode_flag("f", "Personal Travel", "Business Travel")).collect()]
+    assert got == ["Personal Travel", "Business Travel", "Business Travel"]
