@@ -70,24 +70,30 @@ def _leaf_paths(tree: Tree) -> list[tuple[float, list[tuple[str, float, float, b
     a non-missing value passes when lo < v <= hi."""
     out = []
 
-    def walk(i: int, conds: dict[str, list]):
+    def walk(i: int, conds: dict[str, list], path: frozenset):
         if tree.is_leaf[i]:
             merged = [(f, c[0], c[1], c[2]) for f, c in conds.items()]
             out.append((float(tree.value[i]), merged))
             return
+        if i in path:
+            return  # a cycle in malformed node rows adds nothing
         f, thr, dl = tree.feature[i], float(tree.threshold[i]), bool(tree.default_left[i])
         for go_left, child in ((True, int(tree.left[i])), (False, int(tree.right[i]))):
             new = {k: list(v) for k, v in conds.items()}
             lo, hi, nan_ok = new.get(f, [-math.inf, math.inf, True])
-            if go_left:
+            if math.isnan(thr):
+                # No threshold: every row follows the default direction.
+                if go_left != dl:
+                    lo, hi, nan_ok = math.inf, -math.inf, False
+            elif go_left:
                 hi = min(hi, thr)
             else:
                 lo = max(lo, thr)
             nan_ok = nan_ok and (dl == go_left)
             new[f] = [lo, hi, nan_ok]
-            walk(child, new)
+            walk(child, new, path | {i})
 
-    walk(0, {})
+    walk(0, {}, frozenset())
     return out
 
 

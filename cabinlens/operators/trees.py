@@ -76,7 +76,7 @@ class Ensemble:
         """The ensemble as one Spark expression over the feature columns."""
         total = F.lit(0.0)
         for t in self.trees:
-            total = total + _tree_column(t, 0)
+            total = total + _tree_column(t, 0, frozenset())
         return total
 
     def log_odds(self, columns: dict[str, np.ndarray], n: int) -> np.ndarray:
@@ -98,25 +98,35 @@ class Ensemble:
         for t in self.trees:
             node_f = np.array([fidx[f] if f is not None else 0 for f in t.feature], dtype=np.int64)
             node = np.zeros(n, dtype=np.int64)
-            while True:
+            for _ in range(len(t.feature)):
                 active = ~t.is_leaf[node]
                 if not active.any():
                     break
                 idx = rows[active]
                 cur = node[idx]
                 x = mat[idx, node_f[cur]]
-                go_left = np.where(np.isnan(x), t.default_left[cur], x <= t.threshold[cur])
+                thr = t.threshold[cur]
+                with np.errstate(invalid="ignore"):
+                    go_left = np.where(np.isnan(x) | np.isnan(thr), t.default_left[cur], x <= thr)
                 node[idx] = np.where(go_left, t.left[cur], t.right[cur])
-            out += t.value[node]
+            # A walk still inside the tree after visiting every node is on a cycle: it adds 0.
+            out += np.where(t.is_leaf[node], t.value[node], 0.0)
         return out
 
 
-def _tree_column(t: Tree, i: int) -> Column:
+def _tree_column(t: Tree, i: int, path: frozenset) -> Column:
     if t.is_leaf[i]:
         return F.lit(float(t.value[i]))
-    x = F.col(t.feature[i]).cast("double")
-    go_left = F.coalesce(x <= F.lit(float(t.threshold[i])), F.lit(bool(t.default_left[i])))
-    return F.when(go_left, _tree_column(t, int(t.left[i]))).otherwise(_tree_column(t, int(t.right[i])))
+    if i in path:
+        return F.lit(0.0)  # a cycle in malformed node rows adds nothing
+    path = path | {i}
+    if np.isnan(t.threshold[i]):
+        go_left = F.lit(bool(t.default_left[i]))
+    else:
+        x = F.col(t.feature[i]).cast("double")
+        go_left = F.coalesce(x <= F.lit(float(t.threshold[i])), F.lit(bool(t.default_left[i])))
+    return F.when(go_left, _tree_column(t, int(t.left[i]), path)) \
+        .otherwise(_tree_column(t, int(t.right[i]), path))
 
 
 def load_ensemble(nodes: DataFrame, version: str) -> Ensemble:
@@ -146,15 +156,24 @@ def load_ensemble(nodes: DataFrame, version: str) -> Ensemble:
         order = [pos[0]] + [k for k in range(len(nodes_)) if k != pos[0]]
         nodes_ = [nodes_[k] for k in order]
         pos = {int(r["node_id"]): k for k, r in enumerate(nodes_)}
-        leaf = np.array([r["feature"] is None for r in nodes_])
+        # Malformed rows are read leniently: a node without a feature is a leaf, a leaf
+        # without a value adds 0, and a missing or unknown child leads to an extra leaf
+        # worth 0 (the last position), so every walk ends.
+        virtual = len(nodes_)
+
+        def child(c):
+            return pos.get(int(c), virtual) if c is not None else virtual
+
         trees.append(Tree(
-            feature=tuple(r["feature"] for r in nodes_),
-            threshold=np.array([r["threshold"] if r["threshold"] is not None else np.nan for r in nodes_]),
-            default_left=np.array([bool(r["default_left"]) for r in nodes_]),
-            left=np.array([pos.get(r["left_child"], 0) if r["left_child"] is not None else 0 for r in nodes_]),
-            right=np.array([pos.get(r["right_child"], 0) if r["right_child"] is not None else 0 for r in nodes_]),
-            value=np.array([r["leaf_value"] if r["leaf_value"] is not None else 0.0 for r in nodes_]),
-            is_leaf=leaf,
+            feature=tuple(r["feature"] for r in nodes_) + (None,),
+            threshold=np.array([r["threshold"] if r["threshold"] is not None else np.nan
+                                for r in nodes_] + [np.nan]),
+            default_left=np.array([bool(r["default_left"]) for r in nodes_] + [False]),
+            left=np.array([child(r["left_child"]) for r in nodes_] + [virtual]),
+            right=np.array([child(r["right_child"]) for r in nodes_] + [virtual]),
+            value=np.array([r["leaf_value"] if r["leaf_value"] is not None else 0.0
+                            for r in nodes_] + [0.0]),
+            is_leaf=np.array([r["feature"] is None for r in nodes_] + [True]),
         ))
     return Ensemble(tuple(trees))
 

@@ -231,3 +231,22 @@ def test_top_features_remainder_row(spark):
 def test_evaluate_job_rejects_unknown_version(spark, small_dir, tmp_path):
     with pytest.raises(Exception):
         models.evaluate_job(spark, small_dir, versions=["v9.9"], store_root=str(tmp_path))
+
+
+@pytest.mark.parametrize("version", ["v1.0", "v2.0", "v3.0"])
+def test_malformed_stored_trees_score_consistently(spark, odd_dir, version):
+    """The odd folder's model table has nodes with missing children, values or thresholds."""
+    ensemble = models.ensemble_of(spark, odd_dir, version)
+    rows = models.version_rows(spark, odd_dir, version).withColumn("k", F.monotonically_increasing_id())
+    sql = rows.select("k", ensemble.log_odds_column().alias("a"))
+    batch = rows.select("k", trees.log_odds_udf(ensemble).alias("b"))
+    diff = sql.join(batch, "k").select(F.max(F.abs(F.col("a") - F.col("b")))).first()[0]
+    assert diff < 1e-9
+
+
+def test_shap_additivity_with_malformed_trees(spark, odd_dir):
+    shap = explain_jobs.shap_values(spark, odd_dir)
+    per_row = shap.groupBy("row_id").agg((F.sum("shap") + F.first("base_value")).alias("total"))
+    ensemble = models.ensemble_of(spark, odd_dir, "v3.0")
+    lo = trees.score(explain_jobs.explained_rows(spark, odd_dir, "v3.0"), ensemble, ["row_id"])
+    assert per_row.join(lo, "row_id").select(F.max(F.abs(F.col("total") - F.col("log_odds")))).first()[0] < 1e-9
