@@ -14,4 +14,12 @@ Layout:
     streaming    Structured Streaming versions of the cleaning and counting jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run on executors are sent with their code, so a cluster's Python workers
+# need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
