@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinlens.llm import decontaminate, exact_dedup, packing, simhash
+from cabinlens.llm import decontaminate, exact_dedup, language_model, packing, repeats, simhash
 from cabinlens.llm.tables import read
 
 
@@ -48,3 +48,14 @@ def contamination_of(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort(items), ","), 256).alias("items_sha256"),
         (F.size(exact) > 0).alias("contaminated"), (F.size(near) - F.size(items)).cast("long").alias("n_near"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probabilities of all documents; a fifth of them, by id, is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return language_model.score(read(spark, data_dir, "documents"), held_out)
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many words go as repeats of passages in earlier ones, and a digest of the rest."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).drop("text")
