@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinlens.llm import decontaminate, exact_dedup, language_model, packing, repeats, simhash
+from cabinlens.llm import decontaminate, exact_dedup, language_model, licenses, packing, repeats, simhash, toxicity, url_filter
 from cabinlens.llm.tables import read
 
 
@@ -59,3 +59,29 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many words go as repeats of passages in earlier ones, and a digest of the rest."""
     return repeats.remove_repeats(read(spark, data_dir, "documents")).drop("text")
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, whether its address is allowed, and by which rule."""
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from labels; a fifth of them, by id, is kept out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = toxicity.score(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~held_out))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the licenses that it names or quotes, and where it names them."""
+    found = licenses.scan(read(spark, data_dir, "documents"))
+    named = F.filter("spans", lambda s: s.phrase)
+    starts = F.transform(named, lambda s: s["first"].cast("long"))
+    labels = [F.array_join(F.array_sort(F.array_distinct(F.transform(s, lambda x: x.label))), ",") for s in (named, F.col("spans"))]
+    return found.select("doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels[0].alias("base_labels"), labels[1].alias("labels"),
+                        F.coalesce(F.array_max(F.transform("spans", lambda s: s.score)), F.lit(0.0)).alias("score"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabinlens.session import work_path
 
@@ -32,3 +33,14 @@ class Workspace:
         self.written += 1
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """Tells rows apart that share an id but not the text, for decisions that rest on the text."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
+def without(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` without the rows whose row_key() is in the only column of `keys`."""
+    gone = Workspace(docs.sparkSession, "dropped").keep(keys.toDF("__key").distinct())
+    return docs.join(gone, row_key(id_col, text_col) == gone["__key"], "left_anti")
