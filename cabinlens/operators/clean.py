@@ -77,33 +77,18 @@ def recode_sentinel(df: DataFrame, cols: Sequence[str], old: int = 0, new: int =
 
 
 def feature_table(cleaned: DataFrame, version: int) -> DataFrame:
-    """Feature table ``version`` (1 to 4) from cleaned survey rows.
+    """Feature table ``version`` (1 to 4) from cleaned survey rows, led by ``split`` if there.
 
-    Column order follows the derivation: kept columns in cleaned order, recoded
-    ratings, the business-class flag, then the composites.
+    Business-class flag and composites are derived for every table; Spark drops those
+    that the table doesn't list.
     """
     spec = presets.FEATURE_TABLES[version]
     lead = [c for c in ("split",) if c in cleaned.columns]
-    if version == 1:
-        return drop_columns(cleaned, spec.drop)
-
-    recode = list(spec.recode_zero)
-    # Kept columns (cleaned order, minus recoded and dropped), then the recoded ratings.
-    kept = [c for c in cleaned.columns if c not in set(spec.drop) | set(recode)]
-    base = cleaned.select(
-        *[F.col(c) for c in kept],
-        *[recode_value(c) for c in recode],
-        flag_equals("class", presets.BUSINESS_CLASS_VALUE).alias("is_business_class"),
-    )
-    if not spec.add_composites:
-        return base
-    with_composites = base.select(
-        *base.columns,
-        row_mean(presets.CABIN_COLS).alias("cabin_rating"),
-        row_mean(presets.SERVICE_COLS).alias("service_rating"),
-    )
-    out = drop_columns(with_composites, spec.drop_after)
-    return out.select(*lead, *[c for c in out.columns if c not in lead])
+    return recode_sentinel(cleaned, spec.recoded).withColumns({
+        "is_business_class": flag_equals("class", presets.BUSINESS_CLASS_VALUE),
+        "cabin_rating": row_mean(presets.CABIN_COLS),
+        "service_rating": row_mean(presets.SERVICE_COLS),
+    }).select(*lead, *spec.columns)
 
 
 def features_v1(cleaned: DataFrame) -> DataFrame:

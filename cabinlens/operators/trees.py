@@ -3,11 +3,9 @@
 A model is a set of node rows (model_version, tree_id, node_id, feature,
 threshold, default_left, left_child, right_child, leaf_value).  Its size is fixed
 by the model, not by the data, so it is the one thing besides statistics that is
-brought to the driver (with a size check).  Scoring compiles the ensemble into a
-single Spark SQL expression (a CASE tree per tree, summed) while it is small enough
-for generated JVM code to stay fast; larger ensembles are scored per Arrow batch by
-a NumPy evaluator of the same trees, which also serves the operators that score
-many variants of each row (partial dependence, permutation importance).
+brought to the driver (with a size check).  Rows are scored per Arrow batch by a NumPy
+evaluator of the trees, which also serves the operators that score many variants of
+each row (partial dependence, permutation importance).
 """
 
 from __future__ import annotations
@@ -20,11 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_NODES = 1_000_000
-# Ensembles up to this many nodes compile into one SQL expression.  Larger ones make a
-# generated method too big for the JIT (it runs interpreted: 323 nodes took 4.0 s where
-# the batch evaluator took 1.3 s on 354k rows), and beyond ~1,200 nodes the method no
-# longer compiles at all, so they are scored by an Arrow-batched pandas UDF.
-MAX_EXPRESSION_NODES = 150
 
 
 @dataclass(frozen=True)
@@ -68,9 +61,10 @@ class Ensemble:
             for t in self.trees))
 
     def thresholds(self, feature: str) -> np.ndarray:
-        """Sorted distinct thresholds at which ``feature`` is tested."""
+        """Sorted distinct thresholds at which ``feature`` is tested; nodes without one test nothing."""
         vals = [t.threshold[i] for t in self.trees for i, f in enumerate(t.feature) if f == feature]
-        return np.unique(np.asarray(vals, dtype=float))
+        found = np.unique(np.asarray(vals, dtype=float))
+        return found[~np.isnan(found)]
 
     def log_odds_column(self) -> Column:
         """The ensemble as one Spark expression over the feature columns."""
@@ -193,19 +187,11 @@ def log_odds_udf(ensemble: Ensemble):
         float(sum(t.value[0] for t in ensemble.trees)))
 
 
-def log_odds_column(ensemble: Ensemble) -> Column:
-    """The ensemble's log-odds: a compiled SQL expression, or a pandas UDF when large."""
-    if ensemble.size <= MAX_EXPRESSION_NODES:
-        return ensemble.log_odds_column()
-    return log_odds_udf(ensemble)
-
-
 def score(df: DataFrame, ensemble: Ensemble, keep: list[str] | None = None) -> DataFrame:
     """Add log_odds, probability = 1 / (1 + exp(-log_odds)) and prediction (1 only when
     log_odds > 0) to ``df``; values are read in the table's own units."""
     keep = keep if keep is not None else df.columns
-    lo = log_odds_column(ensemble)
-    scored = df.select(*keep, lo.alias("log_odds"))
+    scored = df.select(*keep, log_odds_udf(ensemble).alias("log_odds"))
     return scored.withColumns({
         "probability": F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("log_odds"))),
         "prediction": F.when(F.col("log_odds") > 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabinlens import presets
 from cabinlens.operators import evaluate, trees
+from cabinlens.operators.train import score_with
 from cabinlens.plans.survey import version_rows
 from cabinlens.session import work_path
 from cabinlens.sources import stores
@@ -74,25 +75,26 @@ def load_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_job(spark: SparkSession, data_dir: str, versions=None,
-                 store_root: str | None = None) -> DataFrame:
+                 store_root: str | None = None, trained: bool = False) -> DataFrame:
     """Score the test split with each stored model version and store its metrics.
 
-    ``versions`` defaults to every version present in the model table; a named
+    Models come from the data folder's model table, or with ``trained`` from the store,
+    where ``train_job`` left them.  ``versions`` defaults to every version there; a named
     version that has no stored trees is an error.  All versions are scored in one
     plan (one scan of the test split per version, unioned), reported with one
     grouped aggregation, and written with one partitioned write that replaces
     exactly the written versions' metrics.
     """
     store_root = store_root or work_path(spark, "store")
-    nodes = read_table(spark, data_dir, "model_nodes")
+    nodes = stores.load_models(spark, store_root) if trained else read_table(spark, data_dir, "model_nodes")
     if versions is None:
-        present = [r[0] for r in nodes.select("model_version").distinct().collect()]
-        versions = [v for v in presets.MODEL_VERSIONS if v in present]
+        versions = sorted(r[0] for r in nodes.select("model_version").distinct().collect())
     labels = [presets.model_version(v).label for v in versions]
     scored = None
     for label in labels:
         ensemble = trees.load_ensemble(nodes, label)
-        one = scored_rows(spark, data_dir, label, ("test",), ensemble) \
+        rows = version_rows(spark, data_dir, label, ("test",))
+        one = score_with(ensemble, rows, ["split", "id", presets.TARGET]) \
             .withColumn("model_version", F.lit(label))
         scored = one if scored is None else scored.unionByName(one)
     report = evaluate.classification_report(scored, group="model_version")

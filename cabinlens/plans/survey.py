@@ -73,8 +73,7 @@ def satisfaction_by_wifi_and_travel(spark: SparkSession, data_dir: str) -> DataF
     return rates.rate_by(rows, ["wifi_service", "is_personal_travel"])
 
 
-_TABLE_COLUMNS = {"cleaned": 24, "features_v1": 22, "features_v2": 16,
-                  "features_v3": 9, "features_v4": 8}
+_TABLES = ("cleaned", "features_v1", "features_v2", "features_v3", "features_v4")
 
 
 def build_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,7 +82,8 @@ def build_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     Tables are written as ``{out_dir}/{table}/split={split}``; the cleaned tables are
     written first, then each feature table is derived from the written cleaned table,
     so the raw files are read once.  Each table replaces its earlier copy.  Returns
-    one row per written table with its row count and model-facing column count.
+    one row per written table with its row count and the number of its columns without
+    split and, in feature tables, id.
     """
     out_dir = out_dir or work_path(spark, "tables")
     cleaned_path = os.path.join(out_dir, "cleaned")
@@ -96,11 +96,11 @@ def build_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | None
         table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("split").parquet(os.path.join(out_dir, f"features_v{version}"))
     results = []
-    for name in _TABLE_COLUMNS:
+    for name in _TABLES:
         written = spark.read.parquet(os.path.join(out_dir, name))
         results.append(written.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
                        .select(F.lit(name).alias("table"), "split", "rows",
-                               F.lit(_TABLE_COLUMNS[name]).cast("bigint").alias("columns")))
+                               F.lit(len(written.columns) - (1 if name == "cleaned" else 2)).cast("bigint").alias("columns")))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -64,10 +64,13 @@ def encode_features(spark: SparkSession, data_dir: str,
 def current_params(spark: SparkSession, data_dir: str, version: str) -> train.Params:
     """The latest stored hyperparameters of a version (an absent version is an error)."""
     mv = presets.model_version(version)
-    stored = stores.latest_params(read_table(spark, data_dir, "stored_params"))
-    row = stored.where(F.col("model_version") == mv.label).first()
+    return _params_of(stores.latest_params(read_table(spark, data_dir, "stored_params")), mv.label)
+
+
+def _params_of(stored: DataFrame, label: str) -> train.Params:
+    row = stored.where(F.col("model_version") == label).first()
     if row is None:
-        raise ValueError(f"no stored hyperparameters for model version {mv.label}")
+        raise ValueError(f"no stored hyperparameters for model version {label}")
     return train.Params(row["n_estimators"], row["max_depth"], row["learning_rate"],
                         row["num_leaves"], row["min_child_samples"])
 
@@ -249,10 +252,15 @@ def tune_job(spark: SparkSession, data_dir: str, version: str = presets.DEFAULT_
 
 
 def train_job(spark: SparkSession, data_dir: str, version: str = presets.DEFAULT_VERSION,
-              store_root: str | None = None) -> DataFrame:
-    """Fit a version from its current stored parameters and store the model (node rows)."""
+              store_root: str | None = None, tuned: bool = False) -> DataFrame:
+    """Fit a version from its current stored parameters and store the model (node rows).
+
+    Parameters come from the data folder's table, or with ``tuned`` from the store, where
+    ``tune_job`` left them.
+    """
     mv = presets.model_version(version)
     store_root = store_root or _store(spark)
-    model = fit_version(spark, data_dir, mv.label)
+    params = _params_of(stores.load_params(spark, store_root), mv.label) if tuned else None
+    model = fit_version(spark, data_dir, mv.label, params)
     stores.save_model(model.nodes_frame(spark), store_root, mv.label)
     return stores.load_model(spark, store_root, mv.label)

@@ -7,7 +7,7 @@ tables and the model inputs, so the two can never disagree.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 SPLITS = ("train", "test")
 TARGET = "satisfied"
@@ -52,51 +52,34 @@ CABIN_COLS = ["seat_comfort", "inflight_entertainment", "leg_room", "cleanliness
 SERVICE_COLS = ["baggage_handling", "inflight_service", "checkin_service", "onboard_service"]
 
 
+# What a model may do with a column, in the order in which models take their inputs.
+ROLES = {
+    "number": [*NUMERIC_COLS, *RATED_COLS, "cabin_rating", "service_rating"],
+    "category": ["gender", "class"],
+    "flag": ["is_loyal_customer", "is_personal_travel", "is_business_class"],
+}
+
+UNANSWERED_COUNTS_AS_3 = ["wifi_service", "online_boarding", *CABIN_COLS, *SERVICE_COLS]
+"""Ratings whose 0 (not applicable) becomes the middle of the scale in tables 2 to 4."""
+
+
 @dataclass(frozen=True)
 class FeatureTable:
-    """How one feature-table version is derived from the cleaned survey."""
-
-    version: int
-    drop: tuple[str, ...] = ()
-    recode_zero: tuple[str, ...] = ()
-    add_business_flag: bool = False
-    add_composites: bool = False
-    drop_after: tuple[str, ...] = ()
-
-
-# Ratings recoded 0 -> 3 in feature table v2.
-_V2_RECODE = (
-    "baggage_handling", "checkin_service", "cleanliness", "convenient_time",
-    "inflight_entertainment", "inflight_service", "leg_room", "onboard_service",
-    "online_boarding", "seat_comfort", "wifi_service",
-)
-# Ratings recoded 0 -> 3 before the composites of feature tables v3 and v4.
-_V3_RECODE = (
-    "baggage_handling", "checkin_service", "cleanliness", "inflight_entertainment",
-    "inflight_service", "leg_room", "onboard_service", "online_boarding",
-    "seat_comfort", "wifi_service",
-)
-# Columns dropped after the composites are built (v3); v4 also drops arrival_delay.
-_V3_DROP_AFTER = (
-    "age", "baggage_handling", "checkin_service", "class", "cleanliness",
-    "convenient_time", "departure_delay", "flight_distance", "food_drink",
-    "gate_location", "gender", "inflight_entertainment", "inflight_service",
-    "leg_room", "onboard_service", "online_booking_ease", "seat_comfort",
-)
+    """The columns of a feature table, in order, and the ratings whose 0 becomes 3."""
+
+    columns: tuple[str, ...]
+    recoded: tuple[str, ...] = ()
+
+
+_CORE = ("id", "is_loyal_customer", "is_personal_travel")
+_SUMMARY = ("satisfied", "online_boarding", "wifi_service", "is_business_class", "cabin_rating", "service_rating")
+_RATINGS_2 = tuple(sorted([*UNANSWERED_COUNTS_AS_3, "convenient_time"]))
 
 FEATURE_TABLES = {
-    1: FeatureTable(1, drop=("gender",)),
-    2: FeatureTable(
-        2,
-        drop=("age", "class", "departure_delay", "flight_distance", "food_drink",
-              "gate_location", "gender", "online_booking_ease"),
-        recode_zero=_V2_RECODE,
-        add_business_flag=True,
-    ),
-    3: FeatureTable(3, recode_zero=_V3_RECODE, add_business_flag=True,
-                    add_composites=True, drop_after=_V3_DROP_AFTER),
-    4: FeatureTable(4, recode_zero=_V3_RECODE, add_business_flag=True,
-                    add_composites=True, drop_after=_V3_DROP_AFTER + ("arrival_delay",)),
+    1: FeatureTable(tuple(c for c in CLEANED_COLS if c != "gender")),
+    2: FeatureTable((*_CORE, "arrival_delay", "satisfied", *_RATINGS_2, "is_business_class"), _RATINGS_2),
+    3: FeatureTable((*_CORE, "arrival_delay", *_SUMMARY), tuple(UNANSWERED_COUNTS_AS_3)),
+    4: FeatureTable((*_CORE, *_SUMMARY), tuple(UNANSWERED_COUNTS_AS_3)),
 }
 
 
@@ -127,59 +110,46 @@ DEFAULT_MIN_CHILD_SAMPLES = 20
 
 @dataclass(frozen=True)
 class ModelVersion:
-    """A model version: its feature table, search space and input roles."""
+    """A model version: its inputs are all columns of its feature table that have a role."""
 
     label: str
     table_version: int
     search: SearchSpace
-    drop: tuple[str, ...] = ()
-    add_numeric: tuple[str, ...] = ()
-    add_categorical: tuple[str, ...] = ()
-    passthrough: tuple[str, ...] = ()
+    first_flag: str | None = None
+
+    def _with_role(self, role: str) -> list[str]:
+        table = FEATURE_TABLES[self.table_version].columns
+        return [c for c in ROLES[role] if c in table]
 
     @property
     def numeric_inputs(self) -> list[str]:
-        skip = set(self.drop) | set(self.passthrough)
-        return [c for c in NUMERIC_COLS + RATED_COLS + list(self.add_numeric) if c not in skip]
+        return self._with_role("number")
 
     @property
     def categorical_inputs(self) -> list[str]:
-        skip = set(self.drop) | set(self.passthrough)
-        return [c for c in CATEGORICAL_COLS + list(self.add_categorical) if c not in skip]
+        return self._with_role("category")
+
+    @property
+    def passthrough(self) -> list[str]:
+        """0/1 inputs that need no encoding, `first_flag` before the others."""
+        return sorted(self._with_role("flag"), key=lambda c: c != self.first_flag)
 
     @property
     def inputs(self) -> list[str]:
-        """Model inputs in model order: numeric, categorical, passthrough."""
+        """Model inputs in model order."""
         cols = [*self.numeric_inputs, *self.categorical_inputs, *self.passthrough]
         if not cols:
             raise ValueError(f"model version {self.label} has no inputs")
         return cols
 
 
-_V2_0_DROP = ("age", "class", "departure_delay", "flight_distance", "food_drink",
-              "gate_location", "gender", "online_booking_ease")
-_V2_1_DROP = ("age", "class", "baggage_handling", "checkin_service", "cleanliness",
-              "convenient_time", "departure_delay", "flight_distance", "food_drink",
-              "gate_location", "gender", "online_booking_ease", "inflight_entertainment",
-              "inflight_service", "leg_room", "onboard_service", "seat_comfort")
-
-MODEL_VERSIONS = {
-    "v1.0": ModelVersion("v1.0", 1, WIDE, drop=("gender",),
-                         passthrough=("is_loyal_customer", "is_personal_travel")),
-    "v1.1": ModelVersion("v1.1", 1, RESTRICTED, drop=("gender",),
-                         passthrough=("is_loyal_customer", "is_personal_travel")),
-    "v2.0": ModelVersion("v2.0", 2, RESTRICTED, drop=_V2_0_DROP,
-                         passthrough=("is_loyal_customer", "is_personal_travel",
-                                      "is_business_class")),
-    "v2.1": ModelVersion("v2.1", 3, RESTRICTED, drop=_V2_1_DROP,
-                         add_numeric=("cabin_rating", "service_rating"),
-                         passthrough=("is_loyal_customer", "is_personal_travel",
-                                      "is_business_class")),
-    "v3.0": ModelVersion("v3.0", 4, RESTRICTED, drop=_V2_1_DROP + ("arrival_delay",),
-                         add_numeric=("cabin_rating", "service_rating"),
-                         passthrough=("is_business_class", "is_loyal_customer",
-                                      "is_personal_travel")),
-}
+MODEL_VERSIONS = {v.label: v for v in (
+    ModelVersion("v1.0", 1, WIDE),
+    ModelVersion("v1.1", 1, RESTRICTED),
+    ModelVersion("v2.0", 2, RESTRICTED),
+    ModelVersion("v2.1", 3, RESTRICTED),
+    ModelVersion("v3.0", 4, RESTRICTED, first_flag="is_business_class"),
+)}
 
 DEFAULT_VERSION = "v3.0"
 

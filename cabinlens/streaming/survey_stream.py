@@ -31,11 +31,11 @@ from cabinlens.sources.tables import RAW_SCHEMA
 
 def landing_stream(spark: SparkSession, landing: str, split: str = "train",
                    files_per_batch: int = 1, file_glob: str | None = None) -> DataFrame:
-    """Raw responses landing in folder ``landing`` (only files matching ``file_glob`` when
-    given), tagged with ``split``."""
+    """Raw responses landing in folder ``landing`` (only files and folders of part files
+    whose name matches ``file_glob`` when given), tagged with ``split``."""
     reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if file_glob:  # a bracket makes a plain name a pattern too, which may match a single file
+        landing = f"{landing}/[{file_glob[0]}]{file_glob[1:]}"
     raw = reader.parquet(landing)
     return raw.select(F.lit(split).alias("split"), *raw.columns)
 
