@@ -151,8 +151,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def whole(texts):
         import pandas as pd
 
-        split = [(t or b"").split() for t in texts]
-        return pd.DataFrame({"n_words": [len(w) for w in split], "sha": [hashlib.sha256(b" ".join(w)).hexdigest() for w in split]})
+        split = ((t or b"").split() for t in texts)  # one text's words at a time
+        return pd.DataFrame(((len(w), hashlib.sha256(b" ".join(w)).hexdigest()) for w in split), columns=["n_words", "sha"])
 
     rows = work.keep(source.withColumn("whole", whole("text")).join(hits, "row", "left").select(
         "row", "doc_id", "doc", "whole", "symbols", F.when(F.col("symbols").isNotNull(), F.col("text")).alias("text")))
@@ -196,7 +196,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.coalesce("cut.sha", "whole.sha").alias("kept_sha256"), F.col("cut.text").alias("text"))
 
 
-def _groups(batches: Iterator[pa.RecordBatch], most: int = 16_000_000) -> Iterator[tuple]:
+def _groups(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[tuple]:
     """Rows of the batches in groups of about `most` bytes of text: row, doc, text and further columns."""
     for batch in batches:
         texts = [t or b"" for t in batch.column(2).to_pylist()]
