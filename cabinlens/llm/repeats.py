@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ ROUNDS = 5
 LONGEST_RUN = 3
 """Equal words in a row that become one symbol, at most; longer runs stay single words."""
 
+LAST = 2**63 - 1
+"""Stands for a null id."""
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(0xD6E8FEB86659FD93)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -111,89 +115,89 @@ def _least(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return least
 
 
-def window_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """A hash of the words of each window."""
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of words[start:end] for each pair of bounds."""
     powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(words), BASE)]))
     sums = np.concatenate([[np.uint64(0)], np.add.accumulate(words * powers[:-1])])
     back = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(words), INVERSE)]))
-    return _mix((sums[starts + window] - sums[starts]) * back[starts])
+    return _mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, kept_sha256, text (what is left of it).
 
     A word goes if a window of `window` words that covers it also starts in a document
-    with a smaller id.  `text` holds the kept words joined by one space, and is null where
-    nothing was removed.  A null text has no words; a null id counts as larger than any
-    other.  Texts shorter than a window stay whole.
+    with a smaller id.  `text` holds the kept words joined by one space.  A null text has
+    no words; a null id counts as larger than any other.  Texts shorter than a window stay
+    whole.
+
+    Neighbouring windows with the same symbol are a block.  Blocks that stand as a whole in
+    an earlier document are settled at once.  The other blocks whose symbol occurs in
+    several documents are compared window by window; the first copy of every passage is
+    among them.
     """
     work = Workspace(docs.sparkSession, "repeats")
-    order = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
-    source = docs.select(F.monotonically_increasing_id().alias("row"), order.alias("doc"),
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("doc"),
                          F.col(text_col).cast("binary").alias("text"))
 
-    def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, ids, texts in _groups(batches):
             words, ends = _hashed(texts)
             starts, least = anchors(words, ends, window)
             doc = np.searchsorted(ends, starts, "right")
-            new = np.concatenate([[True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])])[:len(starts)]
+            new = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])])[:len(starts)])
+            n = np.diff(np.append(new, len(starts)))
+            first, owner = starts[new], doc[new]
+            blocks = span_hashes(words, first, first + n + window - 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(least[new].view(np.int64)), pa.array(rows[doc[new]]), pa.array(ids[doc[new]])], ["symbol", "row", "doc"])
-
-    found = source.mapInArrow(symbols, "symbol long, row long, doc long")
-    shared = found.groupBy("symbol").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("symbol")
-    hits = found.join(shared, "symbol").groupBy("row").agg(F.collect_set("symbol").alias("symbols"))
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
-                         order.alias("doc"), F.col(text_col).cast("binary").alias("text"))
-
-    @F.pandas_udf("n_words long, sha string")
-    def whole(texts):
-        import pandas as pd
-
-        split = ((t or b"").split() for t in texts)  # one text's words at a time
-        return pd.DataFrame(((len(w), hashlib.sha256(b" ".join(w)).hexdigest()) for w in split), columns=["n_words", "sha"])
-
-    rows = work.keep(source.withColumn("whole", whole("text")).join(hits, "row", "left").select(
-        "row", "doc_id", "doc", "whole", "symbols", F.when(F.col("symbols").isNotNull(), F.col("text")).alias("text")))
-    suspects = rows.where("symbols is not null")
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, texts, known in _groups(batches):
+                [pa.array(least[new].view(np.int64)), pa.array(blocks.view(np.int64)), pa.array(rows[owner]), pa.array(ids[owner]),
+                 pa.array((first - np.concatenate([[0], ends])[owner]).astype(np.int32)), pa.array(n.astype(np.int32))],
+                ["symbol", "block", "row", "doc", "start", "n"])
+
+    blocks = work.keep(source.mapInArrow(find_blocks, "symbol long, block long, row long, doc long, start int, n int"))
+    repeated = blocks.groupBy("block").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    settled = blocks.join(repeated.select("block", "first"), "block", "left").withColumn("copy", F.coalesce(F.col("doc") > F.col("first"), F.lit(False)))
+    shared = blocks.groupBy("symbol").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("symbol")
+    settled = work.keep(settled.join(shared, "symbol").select("row", "start", "n", "copy"))  # copies share their symbol, too
+    doubtful = settled.where("not copy").groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ids, texts, first, n in _groups(batches):
             words, ends = _hashed(texts)
-            starts, least = anchors(words, ends, window)
-            doc = np.searchsorted(ends, starts, "right")
-            cut = np.searchsorted(doc, np.arange(len(ends) + 1))
-            ok = np.concatenate([np.isin(least[a:b], np.array(k).view(np.uint64)) for a, b, k in zip(cut, cut[1:], known)])
-            hashes = window_hashes(words, starts, window)[ok] ^ least[ok]
-            begin = np.concatenate([[0], ends])[doc]
+            begin = np.concatenate([[0], ends])
+            owner = np.repeat(np.arange(len(texts)), [int(x.sum()) for x in n])
+            first, n = np.concatenate(first).astype(np.int64), np.concatenate(n).astype(np.int64)
+            starts = np.repeat(first - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+            at = starts + begin[owner]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(rows[doc[ok]]), pa.array(ids[doc[ok]]),
-                 pa.array((starts - begin)[ok].astype(np.int32))], ["window", "row", "doc", "start"])
-
-    seen = suspects.select("row", "doc", "text", "symbols").mapInArrow(windows, "window long, row long, doc long, start int")
-    first = seen.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    repeats = seen.join(first.select("window", "first"), "window").where("doc > first").groupBy("row").agg(
-        F.collect_list("start").alias("starts"))
-
-    @F.pandas_udf("n_removed long, sha string, text string")
-    def cut(texts, starts):
-        import pandas as pd
-
+                [pa.array(span_hashes(words, at, at + window).view(np.int64)), pa.array(rows[owner]), pa.array(ids[owner]),
+                 pa.array(starts.astype(np.int32))], ["window", "row", "doc", "start"])
+
+    texts = source.repartition("row")  # both joins below read this one shuffle
+    seen = texts.join(doubtful, "row").select("row", "doc", "text", "starts", "ns").mapInArrow(
+        list_windows, "window long, row long, doc long, start int")
+    first = seen.groupBy("window").agg(F.min("doc").alias("first"))
+    again = seen.join(first, "window").where("doc > first").select("row", "start", F.lit(1).alias("n"))
+    gone = again.unionAll(settled.where("copy").select("row", "start", "n")).groupBy("row").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
+
+    @F.pandas_udf("n_words long, n_removed long, kept_sha256 string, text string")
+    def cut(texts: pd.Series, starts: pd.Series, ns: pd.Series) -> pd.DataFrame:
         out = []
-        for text, at in zip(texts, starts):
-            words = np.array(text.split(), object)
-            gone = np.zeros(len(words) + 1, np.int64)
-            np.add.at(gone, at, 1)
-            np.add.at(gone, at + window, -1)
-            left = b" ".join(words[np.cumsum(gone[:-1]) == 0])
-            out.append((int((np.cumsum(gone[:-1]) > 0).sum()), hashlib.sha256(left).hexdigest(), left.decode()))
-        return pd.DataFrame(out, columns=["n_removed", "sha", "text"])
-
-    shorter = suspects.select("row", "text").join(repeats, "row").select("row", cut("text", "starts").alias("cut"))
-    return rows.drop("text", "symbols").join(shorter, "row", "left").select(
-        "doc_id", F.col("whole.n_words").alias("n_words"), F.coalesce("cut.n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("cut.sha", "whole.sha").alias("kept_sha256"), F.col("cut.text").alias("text"))
+        for text, first, n in zip(texts, starts, ns):
+            words = (text or b"").split()
+            total = len(words)
+            if first is not None:
+                change = np.zeros(total + 1, np.int64)
+                np.add.at(change, first, 1)
+                np.add.at(change, first + n + window - 1, -1)
+                words = [words[k] for k in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
+            left = b" ".join(words)
+            out.append((total, total - len(words), hashlib.sha256(left).hexdigest(), left.decode()))
+        return pd.DataFrame(out, columns=["n_words", "n_removed", "kept_sha256", "text"])
+
+    return texts.join(gone, "row", "left").select(F.nullif("doc", F.lit(LAST)).alias("doc_id"), cut("text", "starts", "ns").alias("cut")).select(
+        "doc_id", "cut.*")
 
 
 def _groups(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[tuple]:
