@@ -27,7 +27,7 @@ CACHE_WORDS = 400_000
 
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-DROP, DROP_ALIKE, REPEAT, SWAP = -2.5, -4.0, -1.5, -0.7
+DROP, DROP_ALIKE, REPEAT, SWAP = -2.5, -4.0, -1.0, -0.7
 """log10 costs of a sign put in between, the same of a look-alike, of a repetition, and of a look-alike for a letter."""
 
 PLAIN = re.compile(rb"[^a-z0-9@$!|+\x80-\xff]*([a-z\x80-\xff]+(?:'[a-z]+)?)(?:[^a-z0-9@$|+\x80-\xff]|([@$|+])\2+)*")
