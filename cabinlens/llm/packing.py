@@ -24,14 +24,15 @@ from cabinlens.llm.tables import Workspace
 WINDOW = 2048
 END_ID = 1
 """Closes every document."""
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_000_000
 """Words whose ids a Python worker remembers at a time."""
 
 
 class WordEncoder:
     """Token ids of whole texts, with each distinct word encoded once.
 
-    Holds for tokenizers that never join characters across ASCII white space.
+    Holds for tokenizers that lower-case texts and never join characters across ASCII
+    white space.
     """
 
     def __init__(self, tokenizer_file: str, cache_words: int = CACHE_WORDS):
@@ -40,6 +41,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.cache: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.cache_words = cache_words
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
@@ -48,13 +50,18 @@ class WordEncoder:
 
     def __call__(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if b"<|" not in text:  # special tokens are told apart by their case
+            text = text.lower()
         words, cache = text.split(), self.cache
         try:
             return b"".join([cache[w] for w in words])
         except KeyError:
-            if len(cache) > self.cache_words:
-                cache.clear()
-            new = list({w for w in words if w not in cache})
+            if 2 * len(cache) > self.cache_words:  # words that are still in use come back from the older half
+                self.older, self.cache = cache, {}
+                cache = self.cache
+            missing = {w for w in words if w not in cache}
+            cache.update((w, self.older[w]) for w in missing if w in self.older)
+            new = [w for w in missing if w not in cache]
             cache.update(zip(new, self._encode(new)))
             return b"".join([cache[w] for w in words])
 
