@@ -64,6 +64,17 @@ def shap_importance(spark: SparkSession, data_dir: str,
     return importance_from(attributions(spark, data_dir, version))
 
 
+def version_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """shap_importance of every model version, with each input's share of the version's total."""
+    out = None
+    for version in presets.MODEL_VERSIONS:
+        rows = shap_importance(spark, data_dir, version).select(F.lit(version).alias("model_version"), "*")
+        out = rows if out is None else out.unionByName(rows)
+    total = F.sum("mean_abs_shap").over(Window.partitionBy("model_version"))  # one row per input
+    return out.select("model_version", "feature", "mean_abs_shap",
+                      F.when(total > 0, F.col("mean_abs_shap") / total).alias("share"), "rank")
+
+
 def top_features_from(importance: DataFrame, k: int = 5) -> DataFrame:
     """The k most important inputs, then one row summing the rest (if any)."""
     top = importance.where(F.col("rank") <= k).select("rank", "feature", "mean_abs_shap")

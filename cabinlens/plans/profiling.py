@@ -7,11 +7,11 @@ intermediate table is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinlens import presets
-from cabinlens.functions.expressions import row_mean, row_median
+from cabinlens.functions.expressions import flag_equals, row_mean, row_median
 from cabinlens.operators import association, histograms, profile, rates
 from cabinlens.plans.survey import cleaned
 from cabinlens.sources.tables import read_raw
@@ -137,3 +137,39 @@ def cohort_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.cohort_breakdown(
         cleaned(spark, data_dir), F.col("wifi_service") == 0,
         [presets.TARGET, "is_personal_travel", "class", "is_loyal_customer"])
+
+
+LANDING_BANDS = [("before submission", None), ("under 1 hour", 0), ("1 hour to 1 day", 1), ("1 to 7 days", 24),
+                 ("7 to 30 days", 7 * 24), ("30 days or more", 30 * 24)]
+"""Bands of landing delay, and the hours from which each holds."""
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses per split and landing delay, with what waiting until a band's end would miss."""
+    delay = F.unix_micros("loaded_at") - F.unix_micros("submitted_at")
+    number = F.lit(0)
+    for k, (_, hours) in enumerate(LANDING_BANDS[1:], 1):
+        number = F.when(delay >= hours * 3_600_000_000, k).otherwise(number)
+    raw = read_raw(spark, data_dir).where(delay.isNotNull())
+    counts = raw.groupBy("split", number.alias("number")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(flag_equals("satisfaction", presets.SATISFIED_VALUE)).alias("satisfied_share"))
+    split = Window.partitionBy("split")  # six rows at most
+    later = split.orderBy("number").rowsBetween(1, Window.unboundedFollowing)
+    total = F.sum("rows").over(split)
+    return counts.select(
+        "split", F.element_at(F.array(*[F.lit(name) for name, _ in LANDING_BANDS]), F.col("number") + 1).alias("band"), "rows",
+        (F.col("rows") / total).alias("share"), (F.coalesce(F.sum("rows").over(later), F.lit(0)) / total).alias("later_share"),
+        "satisfied_share")
+
+
+def rating_group_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of the ratings, summarised within and between their groups."""
+    pairs = association.pearson_pairs(cleaned(spark, data_dir), presets.RATED_COLS)
+    order = list(presets.RATING_GROUPS)
+    number = F.create_map(*[F.lit(x) for c in presets.RATED_COLS for x in (
+        c, next(k for k, g in enumerate(order) if c in presets.RATING_GROUPS[g]))])
+    a, b = number[F.col("column_a")], number[F.col("column_b")]
+    name = F.array(*map(F.lit, order))
+    return pairs.groupBy("split", F.element_at(name, F.least(a, b) + 1).alias("group_a"),
+                         F.element_at(name, F.greatest(a, b) + 1).alias("group_b")).agg(
+        F.count(F.lit(1)).alias("rating_pairs"), F.avg("value").alias("mean_r"), F.min("value").alias("min_r"), F.max("value").alias("max_r"))

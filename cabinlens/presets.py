@@ -50,6 +50,12 @@ CLEANED_COLS = [
 
 CABIN_COLS = ["seat_comfort", "inflight_entertainment", "leg_room", "cleanliness"]
 SERVICE_COLS = ["baggage_handling", "inflight_service", "checkin_service", "onboard_service"]
+RATING_GROUPS = {
+    "digital": ["wifi_service", "online_booking_ease", "online_boarding"],
+    "cabin": CABIN_COLS,
+    "service": SERVICE_COLS,
+    "other": ["convenient_time", "gate_location", "food_drink"],
+}
 
 
 # What a model may do with a column, in the order in which models take their inputs.
