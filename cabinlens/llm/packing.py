@@ -24,7 +24,7 @@ from cabinlens.llm.tables import Workspace
 WINDOW = 2048
 END_ID = 1
 """Closes every document."""
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 2_000_000
 """Words whose ids a Python worker remembers at a time."""
 
 
