@@ -8,7 +8,9 @@ are intersected with what is left.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +38,12 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Segments of the index, with the documents in each and where they start."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, starts, words, number = [], [0], [], {}
+        ids, starts, words, number = [], [0], [], defaultdict(count().__next__)
 
         def segment() -> pa.RecordBatch:
-            order = np.argsort(np.array(words, np.int32), kind="stable").astype("<u4")
-            counts = np.bincount(np.array(words, np.int64), minlength=len(number))
+            numbers = np.concatenate(words)
+            order = np.argsort(numbers, kind="stable").astype("<u4")
+            counts = np.bincount(numbers, minlength=len(number))
             hashes = hash_words(list(number))
             by_hash = np.argsort(hashes)
             firsts = np.concatenate([[0], np.cumsum(counts)])
@@ -53,11 +56,12 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids.append(doc_id)
-                words += [number.setdefault(w, len(number)) for w in plain_words(text.as_py())]
-                starts.append(len(words))
-                if len(words) >= segment_words:
+                own = plain_words(text.as_py())
+                words.append(np.fromiter(map(number.__getitem__, own), np.int32, len(own)))
+                starts.append(starts[-1] + len(own))
+                if starts[-1] >= segment_words:
                     yield segment()
-                    ids, starts, words, number = [], [0], [], {}
+                    ids, starts, words, number = [], [0], [], defaultdict(count().__next__)
         if ids:
             yield segment()
 
