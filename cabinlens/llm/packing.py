@@ -10,6 +10,7 @@ per length, however many documents there are.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,13 +27,17 @@ END_ID = 1
 """Closes every document."""
 CACHE_WORDS = 2_000_000
 """Words whose ids a Python worker remembers at a time."""
+RUNS = re.compile(rb"[A-Za-z]+|[0-9]|[^A-Za-z0-9]+")
+"""The pieces into which the tokenizer cuts an ASCII word before it looks for tokens."""
 
 
 class WordEncoder:
     """Token ids of whole texts, with each distinct word encoded once.
 
+    New words are put together from runs of letters, digits and other characters where
+    they can be: far fewer runs than words are new, and encoding is the costly part.
     Holds for tokenizers that lower-case texts and never join characters across ASCII
-    white space.
+    white space or between such runs.
     """
 
     def __init__(self, tokenizer_file: str, cache_words: int = CACHE_WORDS):
@@ -61,8 +66,15 @@ class WordEncoder:
                 cache = self.cache
             missing = {w for w in words if w not in cache}
             cache.update((w, self.older[w]) for w in missing if w in self.older)
-            new = [w for w in missing if w not in cache]
-            cache.update(zip(new, self._encode(new)))
+            # Apostrophes can start an ending ('s, 'll), and "<|" a special token.
+            new = {w: RUNS.findall(w) if w.isascii() and b"'" not in w and b"<|" not in w else [w]
+                   for w in missing if w not in cache}
+            runs = {r for parts in new.values() for r in parts}
+            known = {r: cache.get(r) or self.older.get(r) for r in runs}
+            unknown = [r for r, ids in known.items() if ids is None]
+            known.update(zip(unknown, self._encode(unknown)))
+            cache.update(known)
+            cache.update((w, b"".join([known[r] for r in parts])) for w, parts in new.items())
             return b"".join([cache[w] for w in words])
 
 
