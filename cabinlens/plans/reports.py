@@ -98,7 +98,7 @@ def evaluation_bundle(spark: SparkSession, data_dir: str, versions=None,
         train_rows = rows.where(F.col("split") == "train")
         plain = fit_version(spark, data_dir, label, params, train_rows)
         permuted = shuffled_rows(spark, data_dir, label)
-        shuffled = train.fit_classifier(permuted, label, params, work_path(spark, "work"))
+        shuffled = train.fit_version(permuted, label, params, work_path(spark, "work"))
         keep = ["split", presets.TARGET]
         scored_plain = train.score_with(plain, rows, keep)
         scored_shuffled = train.score_with(shuffled, permuted, keep).unionByName(

@@ -81,7 +81,7 @@ def fit_version(spark: SparkSession, data_dir: str, version: str,
     mv = presets.model_version(version)
     params = params or current_params(spark, data_dir, mv.label)
     rows = rows if rows is not None else version_rows(spark, data_dir, mv.label, ("train",))
-    return train.fit_classifier(rows, mv.label, params, _work(spark))
+    return train.fit_version(rows, mv.label, params, _work(spark))
 
 
 def train_classifier(spark: SparkSession, data_dir: str,
@@ -155,7 +155,7 @@ def shuffled_report(spark: SparkSession, data_dir: str, version: str, params: tr
     """
     permuted = shuffled_rows(spark, data_dir, version).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = train.fit_classifier(permuted, version, params, _work(spark))
+        model = train.fit_version(permuted, version, params, _work(spark))
         test = version_rows(spark, data_dir, version, ("test",))
         scored = _score_splits(model, permuted).unionByName(_score_splits(model, test))
         # Two report rows: materialise them before the permuted rows are released.

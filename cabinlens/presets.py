@@ -148,6 +148,11 @@ class ModelVersion:
             raise ValueError(f"model version {self.label} has no inputs")
         return cols
 
+    @property
+    def countable(self) -> bool:
+        """All inputs are ratings, means of ratings or flags, so that few distinct rows exist."""
+        return not self.categorical_inputs and not set(self.inputs) & set(NUMERIC_COLS)
+
 
 MODEL_VERSIONS = {v.label: v for v in (
     ModelVersion("v1.0", 1, WIDE),
