@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -135,3 +136,14 @@ def test_longest_url_rule_wins(spark):
         ("a.example.org", "/es/x", "example.org/es/", "block"), ("example.org", "/en/12", "example.org/en/1", "block"),
         ("example.org", "/en/2", "org/", "allow"), ("org", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"),
         ("notexample.org", "/es/", "org/", "allow"), ("x.net", "/a", None, "allow")]
+
+
+def test_word_encoder_equals_the_tokenizer():
+    encode = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), cache_words=200)
+    rng = random.Random(1)
+    # Made up: random strings of characters that the tokenizer treats in different ways.
+    texts = ["".join(rng.choices("abcXYZ019.,'-!?<|>sStTll \t\n\x1c\x85\xa0\u0301\u00e9\u00c9\u0130\u4e2d_$", k=rng.randint(0, 60)))
+             for _ in range(3000)]
+    for text in [*texts, "a<|endoftext|>b", "<|ENDOFTEXT|> it's IT'S'S we'll"]:
+        expected = encode.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == expected, text
