@@ -1,87 +1,197 @@
-"""Scoring texts under an n-gram language model with deleted interpolation.
+"""Scoring texts under a trigram language model of words with deleted interpolation.
 
-Trigram, bigram and unigram maximum-likelihood estimates are mixed.  The weights depend on
-how often the context was seen, and are learned by expectation-maximisation on counts from
-a part of the training texts that the estimates leave out.
+Trigram, bigram and unigram maximum-likelihood estimates and the uniform distribution are
+mixed.  The weights depend on how often the context was seen, and are learned by
+expectation-maximisation on a part of the training texts that the estimates leave out.
 
-The n-grams run over word classes: the most frequent words are a class each, all others
-share one.  Within the shared class a word's own frequency is mixed with the uniform
-distribution over the vocabulary and one unknown word, again by a learned weight.  So the
-n-gram table stays small whatever the corpus size; only the word counts grow with it, and
-those are joined, not broadcast.
+Texts are numbered and stored in blocks.  Each block sends its distinct n-grams, with their
+counts, to the tasks that add them up over the corpus, and gets the totals back in the same
+order.  So no task needs the table of all n-grams, and a block's texts are scored in one place.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinlens.llm.tables import Workspace
+from cabinlens.llm.words import hash_words
 
-CLASSES = 64
-"""Word classes."""
-FREQUENT = 1 << 20
-"""Words with at least 1 / FREQUENT of all tokens go to every task; there can't be more than FREQUENT."""
-END, OTHER = 0, 1
+BLOCK_WORDS = 1_500_000
+"""Words that a task handles at once."""
 GROUP_BYTES = 8_000_000
-"""Bytes of text that a task handles at once."""
+"""Bytes of text that become Python objects at once."""
+END = b" "
+"""Stands after each text, and before it as context; no word has a space."""
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+
+BLOCK = ("block long, deleted boolean, n_words long, n_training long, doc_ids array<long>, held_out array<boolean>,"
+         " sizes array<long>, vocabulary binary, ids binary")
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Integers with the bytes of equal rank side by side, compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Texts as numbers of words, about `size` in a block; deleted texts and others are in different blocks."""
+    schema = pa.schema([("block", pa.int64()), ("deleted", pa.bool_()), ("n_words", pa.int64()), ("n_training", pa.int64()),
+                        ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())),
+                        ("vocabulary", pa.binary()), ("ids", pa.binary())])
+    numbers = count(TaskContext.get().partitionId() << 32)
+
+    def empty() -> tuple:
+        vocabulary = defaultdict(count().__next__)
+        vocabulary[END]
+        return vocabulary, [], [], []
+
+    def finish(deleted: bool) -> pa.RecordBatch:
+        vocabulary, doc_ids, held, ids = pools[deleted]
+        pools[deleted] = empty()
+        sizes = [len(x) for x in ids]
+        row = (next(numbers), deleted, sum(sizes), sum(n for n, h in zip(sizes, held) if not h), doc_ids, held, sizes,
+               _pack(hash_words(list(vocabulary))), _pack(np.concatenate(ids)))
+        return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema)], schema=schema)
+
+    pools = {False: empty(), True: empty()}
+    waiting = {False: 0, True: 0}
+    for batch in batches:
+        for a, b in _slices(batch.column(3)):
+            for doc_id, held_out, deleted, text in zip(*(c[a:b].to_pylist() for c in batch.columns)):
+                vocabulary, doc_ids, held, ids = pools[deleted]
+                words = (text or b"").lower().split()
+                words.append(END)
+                doc_ids.append(doc_id)
+                held.append(held_out)
+                ids.append(np.fromiter(map(vocabulary.__getitem__, words), np.uint32, len(words)))
+                waiting[deleted] += len(words)
+                if waiting[deleted] >= size:
+                    waiting[deleted] = 0
+                    yield finish(deleted)
+    for deleted, n in waiting.items():
+        if n:
+            yield finish(deleted)
 
 
-def interpolate(counts: np.ndarray, deleted: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """P(c | a, b) for all a, b, c, from trigram counts and the counts of the deleted part.
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of rows with about GROUP_BYTES of text each."""
+    group = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // GROUP_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    return zip(cuts, cuts[1:])
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them; takes less memory than np.unique."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    places = np.empty(len(values), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - 1
+    return values[new], places
+
 
-    Contexts seen about equally often (by powers of two) share their four weights, for
-    trigram, bigram and unigram estimates and the uniform distribution.
+class Grams:
+    """The n-grams of a block.
+
+    keys: 56-bit hashes of all distinct ones, in order; those of single words are odd.
+    """
+
+    def __init__(self, vocabulary: bytes, ids: bytes, sizes: list[int]):
+        words, self.ids = _unpack(vocabulary, np.uint64), _unpack(ids, np.uint32)
+        self.starts = np.cumsum([0, *sizes[:-1]])
+        c = words[self.ids]
+        b = np.concatenate([words[:1], c[:-1]])
+        a = np.concatenate([words[:1], b[:-1]])
+        a[self.starts] = words[0]
+        pairs = b * MIX[0] + c * MIX[1]
+        every = np.concatenate([words, pairs, a * MIX[2] + pairs * MIX[3]])
+        del a, b, c, pairs
+        every ^= every >> np.uint64(32)
+        every *= MIX[0]
+        every >>= np.uint64(8)
+        every &= ~np.uint64(1)
+        every[:len(words)] |= np.uint64(1)
+        self.n_vocabulary = len(words)
+        self.keys, self.places = _distinct(every)
+
+    def counts(self, learned: np.ndarray) -> np.ndarray:
+        """How often each key occurs at the places that are learned from."""
+        words = np.bincount(self.ids, learned, self.n_vocabulary)
+        return np.bincount(self.places, np.concatenate([words, learned, learned]), len(self.keys)).astype(np.uint32)
+
+    def seen(self, totals: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each place, the totals of its trigram, the trigram's context, its bigram, that one's context, and its word."""
+        n = totals[self.places].astype(float)
+        single, (pair, triple) = n[:self.n_vocabulary][self.ids], np.split(n[self.n_vocabulary:], 2)
+        before = np.concatenate([n[:1], single[:-1]])
+        pair_before = np.concatenate([n[:1], pair[:-1]])
+        pair_before[self.starts] = n[0]  # as many texts begin as end
+        return triple, pair_before, pair, before, single
+
+
+def estimates(seen: tuple[np.ndarray, ...], total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """Trigram, bigram, unigram and uniform estimates, and the number of the context's weights.
+
+    Contexts seen about equally often (by powers of two) share their weights; where the last
+    two words were never seen together, the last one alone counts.
     """
-    size = counts.shape[0]
-
-    def estimates(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        context = n.sum(axis=2, keepdims=True)
-        pairs = n.sum(axis=0)
-        singles = pairs.sum(axis=0)
-        parts = [n / np.maximum(context, 1), np.broadcast_to(pairs / np.maximum(pairs.sum(axis=1, keepdims=True), 1), n.shape),
-                 np.broadcast_to(singles / max(singles.sum(), 1), n.shape), np.full(n.shape, 1 / size)]
-        return np.stack(parts), np.frexp(context[..., 0])[1]
-
-    parts, bucket = estimates(counts.astype(float))
-    weights = np.full((64, 4), 0.25)
+    triple, pair_before, pair, before, single = seen
+    parts = np.stack([triple / np.maximum(pair_before, 1), pair / np.maximum(before, 1), single / max(total, 1),
+                      np.full(len(single), 1 / (distinct + 1))])
+    return parts, np.where(pair_before > 0, 64 + np.frexp(pair_before)[1], np.frexp(before)[1])
+
+
+def learn_weights(parts: np.ndarray, context: np.ndarray, n: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """The four weights of each kind of context, from estimates for deleted words that occur n times."""
+    possible = np.ones((128, 4))
+    possible[:64, 0] = possible[0, 1] = 0  # no estimate without a context
+    weights = possible / possible.sum(axis=1, keepdims=True)
     for _ in range(rounds):
-        share = parts * weights[bucket].transpose(2, 0, 1)[..., None]
-        share *= deleted / share.sum(axis=0)
-        gained = np.stack([np.bincount(bucket.ravel(), s.sum(axis=2).ravel(), 64) for s in share], axis=1) + 0.01
+        share = parts * weights[context].T
+        share *= n / share.sum(axis=0)
+        gained = (np.stack([np.bincount(context, s, 128) for s in share], axis=1) + 0.01) * possible
         weights = gained / gained.sum(axis=1, keepdims=True)
-    parts, bucket = estimates((counts + deleted).astype(float))
-    mixed = (parts * weights[bucket].transpose(2, 0, 1)[..., None]).sum(axis=0)
-    return mixed / mixed.sum(axis=2, keepdims=True)  # contexts never seen have no trigram estimate
-
+    return weights
 
-def _trigrams(ids: np.ndarray) -> np.ndarray:
-    """The number of the trigram that ends at each place; END stands before the first."""
-    before = np.concatenate([[END, END], ids])
-    return (before[:-2] * CLASSES + before[1:-1]) * CLASSES + before[2:]
 
+def _add_up(group: pa.Table) -> pa.Table:
+    """The totals over all blocks, for each block in the order of its keys."""
+    keys = [_unpack(x, np.uint64) for x in group["keys"].to_pylist()]
+    counts = np.concatenate([_unpack(x, np.uint32) for x in group["counts"].to_pylist()])
+    deleted = group["deleted"].to_pylist()
+    ends = np.cumsum([len(x) for x in keys])
+    found, places = _distinct(np.concatenate(keys))
+    kept = np.bincount(places, counts * np.repeat(~np.array(deleted), [len(x) for x in keys]), len(found)).astype(np.int64)
+    totals = np.bincount(places, counts, len(found)).astype(np.int64)
+    words = [int(np.count_nonzero(x[found % 2 == 1])) for x in (totals, kept)]
+    rows = [(_pack(totals[p]), _pack(kept[p]) if d else None) for p, d in zip(np.split(places, ends[:-1]), deleted)]
+    once = [[n, *[0] * (len(rows) - 1)] for n in words]
+    return pa.table({"block": group["block"], "part": group["part"], "deleted": group["deleted"],
+                     "totals": pa.array([r[0] for r in rows], pa.binary()), "kept": pa.array([r[1] for r in rows], pa.binary()),
+                     "distinct": pa.array(once[0], pa.int64()), "distinct_kept": pa.array(once[1], pa.int64())})
 
-def _count(df: DataFrame, ids_of) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram counts of the kept and the deleted part; ids_of yields (class ids, deleted) from a batch."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, CLASSES**3), np.int64)
-        for batch in batches:
-            for ids, deleted in ids_of(batch):
-                sums[int(deleted)] += np.bincount(_trigrams(ids), minlength=CLASSES**3)
-        at = np.flatnonzero(sums.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[0][at]), pa.array(sums[1][at])], ["gram", "kept", "deleted"])
 
-    rows = df.mapInArrow(count, "gram long, kept long, deleted long").groupBy("gram").agg(
-        F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted")).toPandas()  # at most CLASSES**3 rows
-    out = np.zeros((2, CLASSES**3), np.int64)
-    out[:, rows.gram] = rows[["kept", "deleted"]].to_numpy().T
-    return tuple(out.reshape(2, CLASSES, CLASSES, CLASSES))
+def _with_totals(block: pa.Table, answers: pa.Table, column: str) -> tuple[dict, Grams, np.ndarray]:
+    row = block.to_pylist()[0]
+    grams = Grams(row["vocabulary"], row["ids"], row["sizes"])
+    return row, grams, np.concatenate([_unpack(x, np.int64) for x in answers.sort_by("part")[column].to_pylist()])
 
 
 def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,109 +203,63 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     end.  Without training documents every word is unknown.
     """
     work = Workspace(docs.sparkSession, "language-model")
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
-                         F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("binary").alias("text"))
-    # A fifth of the training texts, by content, is deleted from the estimates that the weights are learned on.
-    training = source.where("not held_out").select("text", (F.pmod(F.xxhash64("row"), F.lit(5)) == 0).alias("deleted"))
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in _slices(batch.column(0)):
-                kept, deleted = Counter(), Counter()
-                for text, d in zip(batch.column(0)[a:b].to_pylist(), batch.column(1)[a:b].to_pylist()):
-                    (deleted if d else kept).update((text or b"").lower().split())
-                for counts, other in ((kept, 0), (deleted, 1)):
-                    n = pa.array(counts.values(), pa.int64())
-                    zero = pa.array(np.zeros(len(counts), np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), *((zero, n) if other else (n, zero))],
-                                                     ["word", "kept", "deleted"])
-
-    words = work.keep(training.mapInArrow(count_words, "word binary, kept long, deleted long").groupBy("word").agg(
-        F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted")))
-    n_docs = training.count()
-    stats = words.agg(F.count("*").alias("v"), F.sum(F.col("kept") + F.col("deleted")).alias("n")).first()
-    total, distinct = (stats.n or 0) + n_docs, stats.v + (n_docs > 0)
-    frequent = {bytes(r.word): r.n for r in words.select("word", (F.col("kept") + F.col("deleted")).alias("n"))
-                .where(F.col("n") * FREQUENT >= total).collect()}  # at most FREQUENT rows
-
-    order = sorted(frequent, key=lambda w: (-frequent[w], w))
-    word_class = {w: k for k, w in enumerate(order[:CLASSES - 2], OTHER + 1)}
-
-    def text_ids(batch):
-        for text, deleted in zip(batch.column(0), batch.column(1).to_pylist()):
-            found = [word_class.get(w, OTHER) for w in (text.as_py() or b"").lower().split()]
-            yield np.array([*found, END]), deleted
-
-    grams = interpolate(*_count(training, text_ids))
-    rest = max(1, total - n_docs - sum(frequent[w] for w in word_class))
-    unknown = 1 / (stats.v - len(word_class) + 1)
-    own = _own_weight(words.where(~F.col("word").isin([bytearray(w) for w in word_class])), unknown)
-
-    log_grams = np.log10(grams).ravel()
-    log_all = np.log10(total + 0.5 * (distinct + 1))
-    inner = {w: np.log10(own * n / rest + (1 - own) * unknown) for w, n in frequent.items() if w not in word_class}
-    base_of = {w: np.log10(n + 0.5) for w, n in frequent.items()}
-    end_base = np.log10(n_docs + 0.5)
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = F.coalesce(held_out, F.lit(False))
+    # A fifth of the training texts is deleted from the estimates that the weights are learned on.
+    deleted = ~held & (F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(5)) == 0)
+    blocks = work.keep(docs.select(F.col(id_col).cast("long").alias("doc_id"), held.alias("held_out"), deleted.alias("deleted"),
+                                   F.col(text_col).cast("binary").alias("text")).mapInArrow(partial(_blocks, size=BLOCK_WORDS), BLOCK))
+    sums = blocks.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in (
+        F.col("n_words"), F.col("n_training"), F.when(~F.col("deleted"), F.col("n_training"))))).first()
+    n_words, total, total_kept = sums
+    n_parts = n_words // BLOCK_WORDS + 1
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bounds = np.array([(k << 56) // n_parts for k in range(1, n_parts)], np.uint64)
         for batch in batches:
-            for a, b in _slices(batch.column(3)):
-                rows, ids, held, texts = (c[a:b].to_pylist() for c in batch.columns)
-                sums, rare, rare_row = [], [], []
-                for row, text in zip(rows, texts):
-                    found = (text or b"").lower().split()
-                    classes = np.array([*(word_class.get(w, OTHER) for w in found), END])
-                    base = [base_of.get(w) for w in found]
-                    new = [w for w, x in zip(found, base) if x is None]
-                    rare += new
-                    rare_row += [row] * len(new)
-                    logs = log_grams[_trigrams(classes)].sum() + sum(inner.get(w, 0.0) for w in found)
-                    sums.append((len(found) + 1, len(found) - len(new) + (n_docs > 0),
-                                 sum(x for x in base if x is not None) + end_base - log_all * (len(found) + 1), float(logs)))
-                n, known, base, logs = zip(*sums)
-                yield pa.RecordBatch.from_pydict({"word": rows, "row": rows, "doc_id": ids, "held_out": held, "n_tokens": n,
-                                                  "n_known": known, "base": base, "logs": logs}, schema)
-                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, rare), np.uint64, len(rare)).view(np.int64)
-                none = {c: pa.nulls(len(rare), schema.field(c).type) for c in ("doc_id", "held_out", "n_tokens", "n_known", "base", "logs")}
-                yield pa.RecordBatch.from_pydict({"word": hashes, "row": np.array(rare_row, np.int64), **none}, schema)
-
-    schema = pa.schema([("word", pa.int64()), ("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
-                        ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("logs", pa.float64())])
-    pieces = source.mapInArrow(parts, "word long, row long, doc_id long, held_out boolean, n_tokens long, n_known long,"
-                                      " base double, logs double")
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, batch.column(0).to_pylist()), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(1)], ["word", "n"])
-
-    counts = words.select("word", (F.col("kept") + F.col("deleted")).alias("n")).where(
-        F.col("n") * FREQUENT < total).mapInArrow(name, "word long, n long")
-    rare = F.col("n_tokens").isNull()
-    n = F.when(rare, F.coalesce("n", F.lit(0)))
-    return pieces.join(counts, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count(F.when(rare & (n > 0), 1))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.sum("base") + F.coalesce(F.sum(F.log10(n + 0.5)), F.lit(0.0))).alias("base_score"),
-        (F.sum("logs") + F.coalesce(F.sum(F.log10(own * n / rest + (1 - own) * unknown)),
-                                    F.lit(0.0))).alias("score")).drop("row")
-
-
-def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of rows with about GROUP_BYTES of text each."""
-    import pyarrow.compute as pc
-
-    group = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // GROUP_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
-    return zip(cuts, cuts[1:])
-
-
-def _own_weight(words: DataFrame, unknown: float) -> float:
-    """The weight of a word's own frequency against the uniform one, by expectation-maximisation on the deleted counts."""
-    about = F.when(F.col("kept") > 0, F.round(16 * F.log2("kept")) / 16)  # so there are few rows, however many words
-    found = words.groupBy(about.alias("log")).agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("n")).toPandas()
-    ratio = np.nan_to_num(2.0 ** found.log.to_numpy(float)) / max(found.kept.sum(), 1) / unknown
-    weight = 0.5
-    for _ in range(100):
-        weight = float((found.n * weight * ratio / (weight * ratio + 1 - weight)).sum() + 0.5) / float(found.n.sum() + 1)
-    return weight
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                grams = Grams(row["vocabulary"], row["ids"], row["sizes"])
+                counts = grams.counts(np.repeat(~np.array(row["held_out"]), row["sizes"]))
+                cuts = np.searchsorted(grams.keys, bounds)
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(range(n_parts), pa.int64()), "block": pa.array([row["block"]] * n_parts, pa.int64()),
+                    "deleted": pa.array([row["deleted"]] * n_parts), "keys": pa.array(map(_pack, np.split(grams.keys, cuts)), pa.binary()),
+                    "counts": pa.array(map(_pack, np.split(counts, cuts)), pa.binary())})
+
+    answers = work.keep(blocks.select("block", "deleted", "held_out", "sizes", "vocabulary", "ids").mapInArrow(
+        ask, "part long, block long, deleted boolean, keys binary, counts binary").groupBy("part").applyInArrow(
+        _add_up, "block long, part long, deleted boolean, totals binary, kept binary, distinct long, distinct_kept long"))
+    distinct, distinct_kept = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("distinct", "distinct_kept"))).first()
+
+    def compare(block: pa.Table, found: pa.Table) -> pa.Table:
+        _, grams, kept = _with_totals(block, found, "kept")
+        parts, context = estimates(grams.seen(kept), total_kept, distinct_kept)
+        octaves = np.where(parts[:3] > 0, 1 - np.round(np.log2(np.maximum(parts[:3], 2.0**-60))), 0).astype(np.int64)
+        codes, n = np.unique(((context * 64 + octaves[0]) * 64 + octaves[1]) * 64 + octaves[2], return_counts=True)
+        return pa.table({"code": codes, "n": n})
+
+    def join(chosen: DataFrame, column: str, function, schema: str) -> DataFrame:
+        return chosen.groupBy("block").cogroup(answers.where(F.col(column).isNotNull()).select("block", "part", column).groupBy(
+            "block")).applyInArrow(function, schema)
+
+    # Estimates are rounded to powers of two here, so there are few rows, however many words.
+    rows = join(blocks.where("deleted").select("block", "sizes", "vocabulary", "ids"), "kept", compare, "code long, n long").groupBy(
+        "code").agg(F.sum("n").alias("n")).toPandas()
+    code = rows.code.to_numpy(np.int64)
+    octaves = np.stack([code >> 12 & 63, code >> 6 & 63, code & 63])
+    parts = np.vstack([np.where(octaves > 0, 2.0 ** (1 - octaves), 0), np.full(len(code), 1 / (distinct_kept + 1))])
+    weights = learn_weights(parts, code >> 18, rows.n.to_numpy(float))
+
+    def judge(block: pa.Table, found: pa.Table) -> pa.Table:
+        row, grams, totals = _with_totals(block, found, "totals")
+        seen = grams.seen(totals)
+        parts, context = estimates(seen, total, distinct)
+        logs = np.log10(sum(part * w[context] for part, w in zip(parts, weights.T)))
+        base = np.log10(seen[-1] + 0.5) - np.log10(total + 0.5 * (distinct + 1))
+        per_text = [np.add.reduceat(x, grams.starts) for x in ((seen[-1] > 0).astype(np.int64), base, logs)]
+        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()),
+                         "n_tokens": pa.array(row["sizes"], pa.int64()), "n_known": per_text[0],
+                         "train_tokens": np.full(len(row["sizes"]), total, np.int64), "base_score": per_text[1], "score": per_text[2]})
+
+    return join(blocks.select("block", "doc_ids", "held_out", "sizes", "vocabulary", "ids"), "totals", judge,
+                "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -34,9 +34,42 @@ def test_language_model_counts_and_beats_plain_frequencies(spark):
 
 def test_interpolated_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
-    size = language_model.CLASSES
-    counts, deleted = (rng.poisson(0.01, (size,) * 3) for _ in range(2))
-    assert np.allclose(language_model.interpolate(counts, deleted).sum(axis=2), 1)
+    texts = [[0, 0, *rng.integers(1, 40, 30).tolist(), 0] for _ in range(50)]  # 0 is the end
+    grams = [Counter(tuple(t[k - n + 1:k + 1]) for t in texts for k in range(2, len(t))) for n in (1, 2, 3)]
+    context = [Counter(tuple(t[k - n:k]) for t in texts for k in range(2, len(t))) for n in (1, 2)]
+    total, distinct = sum(grams[0].values()), len(grams[0])
+
+    def estimates(a, b):
+        every = [*range(40), 99]  # 99 stands for all unknown words
+        seen = [[grams[2][a, b, c], context[1][a, b], grams[1][b, c], context[0][b,], grams[0][c,]] for c in every]
+        return language_model.estimates(tuple(np.array(seen, float).T), total, distinct)
+
+    pairs = [(0, 0), (0, texts[0][2]), *list(context[1])[:20], (99, 5), (5, 99), (99, 99)]
+    parts, kinds = zip(*(estimates(*pair) for pair in pairs))
+    weights = language_model.learn_weights(np.hstack(parts), np.concatenate(kinds), rng.poisson(1.0, sum(map(len, kinds))))
+    for part, kind in zip(parts, kinds):
+        assert (part * weights[kind].T).sum() == pytest.approx(1)
+
+
+def test_phrases_of_rare_words_are_learned(spark):
+    rng = np.random.default_rng(2)
+    phrases = [[f"p{k}{x}" for x in "abcd"] for k in range(100)]
+    texts = [[w for k in rng.integers(0, 100, 30) for w in phrases[k]] for _ in range(50)]
+    mixed = [rng.permutation(t).tolist() for t in texts[:10]]
+    rows = language_model.score(docs(spark, map(" ".join, texts + texts[:10] + mixed)), F.col("doc_id") >= 50).orderBy("doc_id").collect()
+    usual, moved = (sum(r.score for r in rows[k:k + 10]) for k in (50, 60))
+    assert usual > moved / 2  # the same words, so only their order tells the texts apart
+    assert usual > sum(r.base_score for r in rows[50:60]) / 2
+
+
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    texts = [" ".join(f"w{k}" for k in np.random.default_rng(n).zipf(1.5, 50) % 90) for n in range(40)]
+    table = docs(spark, texts).coalesce(1)
+    found = []
+    for size in (language_model.BLOCK_WORDS, 200):
+        monkeypatch.setattr(language_model, "BLOCK_WORDS", size)
+        found.append([tuple(r) for r in language_model.score(table, F.col("doc_id") % 5 == 1).orderBy("doc_id").collect()])
+    assert np.allclose(np.array(found[0], float), np.array(found[1], float))
 
 
 def test_disguised_toxic_words_are_found(spark):
