@@ -9,6 +9,7 @@ regression turns the worst words of a text into a score.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -31,8 +32,8 @@ DROP, DROP_ALIKE, REPEAT, SWAP = -2.5, -4.0, -1.0, -0.7
 """log10 costs of a sign put in between, the same of a look-alike, of a repetition, and of a look-alike for a letter."""
 
 PLAIN = re.compile(rb"[^a-z0-9@$!|+\x80-\xff]*([a-z\x80-\xff]+(?:'[a-z]+)?)(?:[^a-z0-9@$|+\x80-\xff]|([@$|+])\2+)*")
-TRIPLE = re.compile(rb"([a-z])\1\1")
-SPACED = re.compile(rb"(?<![^\s])(?:[a-z0-9@$!|+][ .*_-]){3,}[a-z0-9@$!|+](?![^\s.,;:?!])")
+DOUBLE = re.compile(rb"([a-z])\1")
+SPACED = re.compile(rb"(?<![^\s])(?:[a-z0-9@$!|+][ .*_-]){2,}[a-z0-9@$!|+](?![^\s.,;:?!])")
 SYMBOLS = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b >= 128 else 0 for b in range(256)], np.int32)
 """a-z are 1 to 26, non-ASCII bytes 27, and everything else ends a word."""
 
@@ -55,6 +56,7 @@ def letter_model(texts: DataFrame) -> np.ndarray:
     n = n.reshape(28, 28, 28)
     n[0, 0] = n[:, 0].sum(axis=0)  # a word's first letter depends on nothing before it
     n[0, 0, 0] = 0.01
+    n[range(1, 27), range(1, 27), range(1, 27)] = 0.01  # plain words don't have a letter three times in a row
     return np.log10(n / n.sum(axis=2, keepdims=True))
 
 
@@ -67,31 +69,40 @@ class Restorer:
     def __call__(self, word: bytes) -> bytes:
         """The likeliest plain form of a lower-case word; b"" if it has no letters."""
         plain = PLAIN.fullmatch(word)
-        if plain and not TRIPLE.search(word):
-            return plain[1]
-        if len(word) > 64 or not any(97 <= b <= 122 for b in word):
-            return word  # not a disguised word: numbers, addresses, other scripts
+        if plain:
+            return self.decode(plain[1]) if DOUBLE.search(plain[1]) else plain[1]
+        if not any(97 <= b <= 122 for b in word):
+            return word  # not a disguised word: numbers, other scripts
         return self.decode(word)
 
     def decode(self, word: bytes) -> bytes:
-        """Viterbi search; a state is the last two letters of what was restored so far."""
-        states = {(0, 0): (0.0, b"")}
+        """Viterbi search; a state is the last two letters of what was restored so far.
+
+        Restored letters are chained to those before them, so the time is in proportion to
+        the word's length.
+        """
+        states: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         before = ""
         for sign in word.decode("latin-1"):
             letter = "a" <= sign <= "z" or sign >= "\x80"
             options = [(sign, 0.0)] if letter else [(c, SWAP) for c in LOOK_ALIKES.get(sign, "")]
             drop = REPEAT if sign == before else None if letter else DROP_ALIKE if options else DROP
-            new: dict[tuple[int, int], tuple[float, bytes]] = {}
-            for (a, b), (cost, text) in states.items():
-                if drop is not None and cost + drop > new.get((a, b), (-1e9,))[0]:
-                    new[a, b] = cost + drop, text
+            new: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, chain) in states.items():
+                if drop is not None and cost + drop > new.get((a, b), (-math.inf,))[0]:
+                    new[a, b] = cost + drop, chain
                 for c, price in options:
                     k = 27 if c >= "\x80" else ord(c) - 96
                     total = cost + price + self.model[a][b][k]
-                    if total > new.get((b, k), (-1e9,))[0]:
-                        new[b, k] = total, text + c.encode("latin-1")
+                    if total > new.get((b, k), (-math.inf,))[0]:
+                        new[b, k] = total, (chain, c)
             states, before = new, sign
-        return max((cost + self.model[a][b][0] * (b > 0), text) for (a, b), (cost, text) in states.items())[1]
+        chain = max(((cost + self.model[a][b][0] * (b > 0), chain) for (a, b), (cost, chain) in states.items()), key=lambda x: x[0])[1]
+        letters = []
+        while chain:
+            chain, c = chain
+            letters.append(c)
+        return "".join(reversed(letters)).encode("latin-1")
 
     def words(self, text: bytes | None, cache: dict) -> list[bytes]:
         """Plain forms of all words of a text; letters with gaps between them are one word."""

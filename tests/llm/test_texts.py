@@ -82,6 +82,16 @@ def test_disguised_toxic_words_are_found(spark):
     assert got == [0] * 80 + [1] * 40 + [1, 1, 1, 1, 0, 0, 0]
 
 
+def test_doubled_letters_long_runs_and_short_spaced_words_are_restored(spark):
+    # The texts are made up for this test.
+    clean = "the people of the town said that the winner of the game was an honest player and the idiom was fine"
+    texts = [clean + f" number{k}" for k in range(80)] + [clean + f" you idiot and oaf {k}" for k in range(40)]
+    texts += ["an idiiot", "i" * 100 + "diot", "idiot" + "t" * 5000, "you o a f", "i" + "-" * 90 + "diot", clean]
+    labels = spark.createDataFrame([(k, int(k >= 80)) for k in range(120)], "doc_id long, toxic int")
+    got = [r.predicted for r in toxicity.score(docs(spark, texts), labels).orderBy("doc_id").collect()]
+    assert got == [0] * 80 + [1] * 40 + [1, 1, 1, 1, 1, 0]
+
+
 def test_license_phrases_and_notices(spark):
     notice = licenses.NOTICES["bsd"]
     changed = notice.replace("with or without ", "with or ").title()
