@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinlens.llm import decontaminate, exact_dedup, language_model, licenses, packing, repeats, simhash, toxicity, url_filter
+from cabinlens.llm import decontaminate, exact_dedup, language_model, licenses, packing, repeats, simhash, token_alignment, toxicity, url_filter
 from cabinlens.llm.tables import read
 
 
@@ -85,3 +85,12 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
                         F.array_max(starts).alias("last_word"), labels[0].alias("base_labels"), labels[1].alias("labels"),
                         F.coalesce(F.array_max(F.transform("spans", lambda s: s.score)), F.lit(0.0)).alias("score"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how a byte-level and a piece tokenizer cut it, and how common their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align(read(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                                  os.path.join(folder, "piece_bpe_32k.model"))
+    return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best",
+                        "count_sum", "groups_sha256")
