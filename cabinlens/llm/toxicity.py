@@ -165,8 +165,8 @@ def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """One row per document: doc_id, score from 0 to 1, predicted (1 from 0.5 on), and its row_key().
 
     labels: (id, 0 or 1) rows to learn from; null ids and labels are ignored.  A null or
-    empty text scores like one without bad words.  Without labels every score is 0.5 at
-    most.
+    empty text scores like one without bad words.  Without labels nothing is predicted
+    toxic.
     """
     work = Workspace(docs.sparkSession, "toxicity")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"),
@@ -211,6 +211,7 @@ def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                                              ["toxic", "first", "second", "many"])
 
     rows = sample.mapInArrow(features, "toxic double, first double, second double, many double").toPandas().to_numpy()
+    rows = np.vstack([rows, np.zeros(4)])  # a clean document without bad words, so that no evidence never means toxic
     weights = fit_logistic(rows[:, 1:], rows[:, 0])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
