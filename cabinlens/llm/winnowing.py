@@ -7,10 +7,13 @@ characters in a row therefore share a hash, and shorter matches than GRAM are ne
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 GRAM = 12
 WINDOW = 16
@@ -54,22 +57,32 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarra
     return hashes[at], at
 
 
-def fingerprint(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """array<struct<hash, position>> of a text column, in the order of the text; null counts as empty.
+def fingerprints(docs: DataFrame, texts: Sequence[str] = ("text",), keep: Sequence[str] = ("doc_id",),
+                 gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """The columns `keep`, and for each text column its `<column>_fingerprint`: array<struct<hash, position>>.
 
-    Equal texts have equal fingerprints. A text is read whole, so a task needs memory for several
-    numbers per character of its longest text.
+    Hashes come in the order of the text, and null counts as empty. Equal texts have equal
+    fingerprints. A text is read whole, so a task needs memory for several numbers per character of
+    its longest text. Repeated rows stay, an empty table gives an empty one, and other columns go.
     """
-    kind = pa.struct([("hash", pa.int64()), ("position", pa.int64())])
+    fields = [pa.field("hash", pa.int64()), pa.field("position", pa.int64())]
 
-    @F.arrow_udf("array<struct<hash: long, position: long>>")
-    def chosen(texts: pa.Array) -> pa.Array:
-        found = [winnow(t.as_py() or "", gram, window) for t in texts]
+    def column(values: pa.Array) -> pa.Array:
+        found = [winnow(t.as_py() or "", gram, window) for t in values]
         stops = np.cumsum([0, *(len(at) for _, at in found)])
         hashes, places = (np.concatenate([f[k] for f in found]).astype(np.int64) for k in (0, 1))
-        return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.StructArray.from_arrays([hashes, places], fields=list(kind)))
-
-    return chosen(text)
+        return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.StructArray.from_arrays([hashes, places], fields=fields))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):  # fingerprints can be larger than their texts
+                part = batch.slice(start, 256)
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], *map(column, part.columns[len(keep):])], names)
+
+    names = [*keep, *(f"{t}_fingerprint" for t in texts)]
+    chosen = T.ArrayType(T.StructType([T.StructField("hash", T.LongType()), T.StructField("position", T.LongType())]))
+    form = T.StructType([*docs.select(*keep).schema, *(T.StructField(n, chosen) for n in names[len(keep):])])
+    return docs.select(*keep, *texts).mapInArrow(choose, form)
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:

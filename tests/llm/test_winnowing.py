@@ -2,7 +2,6 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cabinlens.llm import winnowing
 
@@ -28,12 +27,11 @@ def test_shared_passages_are_found(shared, before, after):
     assert a & b
 
 
-def test_columns(spark):
+def test_fingerprints_of_a_table(spark):
     texts = [("same text, long enough for windows",) * 2, (None, ""), ("short", "other"), ("x" * 100_000, "x" * 50)]
     docs = spark.createDataFrame([(k, *t) for k, t in enumerate(texts)], "doc_id long, text string, other string")
-    own, other = winnowing.fingerprint("text"), winnowing.fingerprint("other")
-    rows = docs.select("doc_id", own.alias("own"), other.alias("other")).withColumn("near", winnowing.likeness("own", "other")) \
-        .orderBy("doc_id").collect()
+    found = winnowing.fingerprints(docs, ["text", "other"]).toDF("doc_id", "own", "other")
+    rows = found.withColumn("near", winnowing.likeness("own", "other")).orderBy("doc_id").collect()
     assert [r.near for r in rows] == [1.0, 1.0, 0.0, 1.0]
     assert rows[0].own == rows[0].other and rows[1].own == [] and len(rows[2].own) == 1
-    assert docs.limit(0).select(F.size(own)).count() == 0
+    assert winnowing.fingerprints(docs.limit(0)).count() == 0
