@@ -101,6 +101,26 @@ def one_hot_layout(spark: SparkSession, encoder: OneHot) -> DataFrame:
         rows, "column string, category string, position bigint, kept boolean, output_name string")
 
 
+def mark_unknown(rows: DataFrame, learned: DataFrame, categorical: Sequence[str], name: str = "unknown") -> DataFrame:
+    """Add whether a row has a category that no row of `learned` has; NULL is a category, text is compared exactly."""
+    unknown = F.lit(False)
+    for k, c in enumerate(categorical):
+        known = learned.select(F.col(c).alias(f"_known_{k}"), F.lit(True).alias(f"_found_{k}")).distinct()
+        rows = rows.join(known, F.col(c).eqNullSafe(F.col(f"_known_{k}")), "left")
+        unknown = unknown | F.col(f"_found_{k}").isNull()
+    return rows.withColumn(name, unknown).drop(*[f"_{x}_{k}" for k in range(len(categorical)) for x in ("known", "found")])
+
+
+def mark_single_fold(folded: DataFrame, categorical: Sequence[str], fold: str, name: str = "single_fold") -> DataFrame:
+    """Add whether a row has a category that only rows of its own fold have."""
+    single = F.lit(False)
+    for k, c in enumerate(categorical):
+        spread = folded.groupBy(F.col(c).alias(f"_value_{k}")).agg((F.min(fold) == F.max(fold)).alias(f"_single_{k}"))
+        folded = folded.join(spread, F.col(c).eqNullSafe(F.col(f"_value_{k}")), "left")
+        single = single | F.col(f"_single_{k}")
+    return folded.withColumn(name, single).drop(*[f"_{x}_{k}" for k in range(len(categorical)) for x in ("value", "single")])
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Scaled numerics, then one-hot indicators, then passthrough columns."""
@@ -128,12 +148,6 @@ class Encoder:
         return df.select(*keep, F.array(*[c for _, c in named]).alias("features"),
                          F.array(*[F.lit(n) for n, _ in named]).alias("names"))
 
-    def check(self, df: DataFrame) -> None:
-        """Encode every row once and discard the result: raises on an unseen category."""
-        encoded = self.encode(df, [])
-        total = F.aggregate("features", F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
-        encoded.agg(F.sum(total)).collect()
-
     def thresholds_to_units(self, name: str, threshold: float) -> tuple[str, float]:
         """Map a split on an encoded column back to (feature-table column, threshold)."""
         if name in self.scaler.stats:

@@ -20,7 +20,7 @@ from cabinlens.functions.expressions import row_mean, row_median
 from cabinlens.operators import association, evaluate, explain, histograms, profile, rates, train
 from cabinlens.plans import explain as explain_jobs
 from cabinlens.plans.survey import cleaned, version_rows
-from cabinlens.plans.training import current_params, fit_version, shuffled_rows
+from cabinlens.plans.training import current_params, encodable_test_rows, fit_version, shuffled_rows
 from cabinlens.session import work_path
 from cabinlens.sources.tables import read_raw
 
@@ -94,15 +94,15 @@ def evaluation_bundle(spark: SparkSession, data_dir: str, versions=None,
     def one(label: str) -> list[tuple]:
         mv = presets.model_version(label)
         params = current_params(spark, data_dir, label)
-        rows = version_rows(spark, data_dir, label)
-        train_rows = rows.where(F.col("split") == "train")
-        plain = fit_version(spark, data_dir, label, params, train_rows)
+        train_rows = version_rows(spark, data_dir, label, ("train",))
+        test_rows = encodable_test_rows(spark, data_dir, label)
+        plain = train.fit_counted(train_rows, label, params)
         permuted = shuffled_rows(spark, data_dir, label)
-        shuffled = train.fit_version(permuted, label, params, work_path(spark, "work"))
+        shuffled = train.fit_counted(permuted, label, params)
         keep = ["split", presets.TARGET]
-        scored_plain = train.score_with(plain, rows, keep)
+        scored_plain = train.score_with(plain, train_rows.unionByName(test_rows), keep)
         scored_shuffled = train.score_with(shuffled, permuted, keep).unionByName(
-            train.score_with(shuffled, rows.where(F.col("split") == "test"), keep))
+            train.score_with(shuffled, test_rows, keep))
         written = []
         for variant, scored, names in (
                 ("plain", scored_plain, {"test": "Test", "train": "Train"}),
@@ -111,7 +111,7 @@ def evaluation_bundle(spark: SparkSession, data_dir: str, versions=None,
                 n = _write(df, out_dir, f"{mv.label}/{variant}/{name}")
                 written.append((name, variant, mv.label, n))
         # Attributions over the encoded inputs, in feature-table units.
-        names = plain.encoder.names
+        names = plain.names
         mapping = train.indicator_names(names, train_rows.columns)
         inputs = [mapping.get(n, n) for n in names]
         explained = train.with_indicators(train_rows, mapping).withColumn(

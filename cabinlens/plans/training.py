@@ -8,6 +8,8 @@ model version under the shared work folder.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.storagelevel import StorageLevel
 
 from cabinlens import presets
 from cabinlens.operators import evaluate, sampling, train
-from cabinlens.operators.encode import fit_encoder, fit_one_hot, fit_scaler, one_hot_layout
+from cabinlens.operators.encode import fit_encoder, fit_one_hot, fit_scaler, mark_unknown, one_hot_layout
 from cabinlens.plans.survey import version_rows
 from cabinlens.session import work_path
 from cabinlens.sources import stores
@@ -116,7 +118,7 @@ def cross_validate(spark: SparkSession, data_dir: str, version: str = presets.DE
 def _trials(spark: SparkSession, data_dir: str, version: str, n_trials: int, seed: int):
     folded = _folded(spark, data_dir, version)
     try:
-        return train.tune(folded, version, n_trials, seed, _work(spark), presets.N_FOLDS)
+        return train.tune(folded, version, n_trials, seed, presets.N_FOLDS)
     finally:
         folded.unpersist()
 
@@ -147,7 +149,23 @@ def shuffled_rows(spark: SparkSession, data_dir: str, version: str,
     return sampling.permute_column(rows, presets.TARGET, seed)
 
 
-def shuffled_report(spark: SparkSession, data_dir: str, version: str, params: train.Params) -> DataFrame:
+def encodable_test_rows(spark: SparkSession, data_dir: str, version: str, store_root: str | None = None) -> DataFrame:
+    """The test rows of a version whose categories all occur in its training rows.
+
+    A model can't score the others. They are written to the store's table `set_aside`, which holds
+    those of the latest run per version.
+    """
+    mv = presets.model_version(version)
+    test = version_rows(spark, data_dir, mv.label, ("test",))
+    if not mv.categorical_inputs:
+        return test
+    marked = mark_unknown(test, version_rows(spark, data_dir, mv.label, ("train",)), mv.categorical_inputs)
+    stores.save_set_aside(marked.where("unknown").drop("unknown"), store_root or _store(spark), mv.label)
+    return marked.where("not unknown").drop("unknown")
+
+
+def shuffled_report(spark: SparkSession, data_dir: str, version: str, params: train.Params,
+                    test: DataFrame | None = None) -> DataFrame:
     """'Test (shuffle)' and 'Train (shuffle)' rows of a model refitted on permuted labels.
 
     The training rows are scored against the permuted labels, the test rows against
@@ -155,8 +173,8 @@ def shuffled_report(spark: SparkSession, data_dir: str, version: str, params: tr
     """
     permuted = shuffled_rows(spark, data_dir, version).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = train.fit_version(permuted, version, params, _work(spark))
-        test = version_rows(spark, data_dir, version, ("test",))
+        model = train.fit_counted(permuted, version, params)
+        test = test if test is not None else encodable_test_rows(spark, data_dir, version)
         scored = _score_splits(model, permuted).unionByName(_score_splits(model, test))
         # Two report rows: materialise them before the permuted rows are released.
         report = _report(scored, {"test": "Test (shuffle)", "train": "Train (shuffle)"}).collect()
@@ -186,27 +204,18 @@ def _round(df: DataFrame, digits: int = 3) -> DataFrame:
                                      ("accuracy", "precision", "recall", "f1_score", "auc")], "support")
 
 
-def check_encodable(spark: SparkSession, data_dir: str, version: str) -> None:
-    """Fail when a version's rows hold a category its training rows do not (before any fit)."""
-    mv = presets.model_version(version)
-    rows = version_rows(spark, data_dir, mv.label)
-    encoder = fit_encoder(rows.where(F.col("split") == "train"), mv.numeric_inputs,
-                          mv.categorical_inputs, list(mv.passthrough))
-    encoder.check(rows)
-
-
 def experiment(spark: SparkSession, data_dir: str, version: str, n_trials: int = presets.N_TRIALS,
                seed: int = presets.SEARCH_SEED) -> DataFrame:
     """Tune, refit the best trial on all training rows, report plain and shuffled scores."""
     mv = presets.model_version(version)
-    check_encodable(spark, data_dir, mv.label)
     _, params, _ = train.best_trial(_trials(spark, data_dir, mv.label, n_trials, seed))
-    model = fit_version(spark, data_dir, mv.label, params)
-    rows = version_rows(spark, data_dir, mv.label)
-    scored = _score_splits(model, rows)
+    learned = version_rows(spark, data_dir, mv.label, ("train",))
+    test = encodable_test_rows(spark, data_dir, mv.label)
+    model = train.fit_counted(learned, mv.label, params)
+    scored = _score_splits(model, learned).unionByName(_score_splits(model, test))
     plain = spark.createDataFrame(_report(scored, {"test": "Test", "train": "Train"}).collect(),
                                   _REPORT_SCHEMA)
-    shuffled = shuffled_report(spark, data_dir, mv.label, params)
+    shuffled = shuffled_report(spark, data_dir, mv.label, params, test)
     return _round(plain.unionByName(shuffled))
 
 
@@ -216,19 +225,17 @@ def run_experiment(spark: SparkSession, data_dir: str,
     return experiment(spark, data_dir, version)
 
 
-def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_comparison(spark: SparkSession, data_dir: str, n_trials: int = presets.N_TRIALS) -> DataFrame:
     """The experiment of all five model versions, stacked and tagged with the version.
 
-    Every version is checked for encodability first, so a version that cannot be
-    encoded fails the run before any model is fitted.
+    Test rows that a version can't encode are left out of its test reports and kept in the
+    store's table `set_aside`.  The versions' experiments run side by side.
     """
-    for label in presets.MODEL_VERSIONS:
-        check_encodable(spark, data_dir, label)
-    out = None
-    for label in presets.MODEL_VERSIONS:
-        rows = experiment(spark, data_dir, label).select(F.lit(label).alias("model_version"), "*")
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    def one(label: str) -> DataFrame:
+        return experiment(spark, data_dir, label, n_trials).select(F.lit(label).alias("model_version"), "*")
+
+    with ThreadPoolExecutor(max_workers=len(presets.MODEL_VERSIONS)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(one, presets.MODEL_VERSIONS))
 
 
 def tune_job(spark: SparkSession, data_dir: str, version: str = presets.DEFAULT_VERSION,
