@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabinlens import presets
 from cabinlens.functions.expressions import flag_equals, impute_from, recode_value, row_mean
@@ -28,23 +29,33 @@ COLUMN_TYPES = {
 
 
 def conform_types(df: DataFrame) -> DataFrame:
-    """Cast the known survey columns that are present to their declared types.
+    """Give the known survey columns that are present their declared types.
 
-    Columns the map does not know are left alone, so the same call works on any
-    stage of the survey.
+    A value that its type can't hold, like '3.5' or 'n/a' in a rating, is an error: it
+    never becomes NULL or another number.  Columns the map does not know are left
+    alone, so the same call works on any stage of the survey.
     """
-    present = {c: F.col(c).cast(t) for c, t in COLUMN_TYPES.items() if c in df.columns}
+    def converted(name: str, kind: str) -> Column:
+        value, out = F.col(name), F.col(name).try_cast(kind)
+        fits = out.isNotNull()
+        if not isinstance(df.schema[name].dataType, T.StringType):
+            fits = fits & (out == value)
+        problem = F.raise_error(F.concat(F.lit(f"{name} can't hold "), value.cast("string")))
+        return F.when(value.isNull() | fits, out).otherwise(problem.cast(kind))
+
+    present = {c: converted(c, t) for c, t in COLUMN_TYPES.items() if c in df.columns}
     return df.withColumns(present) if present else df
 
 
-def clean_survey(raw: DataFrame) -> DataFrame:
+def clean_survey(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw survey rows -> cleaned survey with snake_case names, flags and integer label.
 
     ``raw`` carries the raw export columns and an optional ``split`` column.  Flags are
     1 only for the exact canonical value; the arrival delay falls back to the departure
-    delay and is rounded half away from zero.  Works on streaming frames too.
+    delay and is rounded half away from zero.  Works on streaming frames too.  Raw columns
+    in ``keep`` are carried along.
     """
-    lead = [F.col("split")] if "split" in raw.columns else []
+    lead = [F.col(c) for c in ("split", *keep) if c in raw.columns]
     ratings = [F.col(raw_name).alias(name) for raw_name, name in presets.RAW_RENAMES.items()]
     return raw.select(
         *lead,
@@ -76,14 +87,14 @@ def recode_sentinel(df: DataFrame, cols: Sequence[str], old: int = 0, new: int =
     return df.select(*[recode_value(c, old, new) if c in recoded else F.col(c) for c in df.columns])
 
 
-def feature_table(cleaned: DataFrame, version: int) -> DataFrame:
+def feature_table(cleaned: DataFrame, version: int, keep: Sequence[str] = ()) -> DataFrame:
     """Feature table ``version`` (1 to 4) from cleaned survey rows, led by ``split`` if there.
 
     Business-class flag and composites are derived for every table; Spark drops those
-    that the table doesn't list.
+    that the table doesn't list.  Columns in ``keep`` are carried along.
     """
     spec = presets.FEATURE_TABLES[version]
-    lead = [c for c in ("split",) if c in cleaned.columns]
+    lead = [c for c in ("split", *keep) if c in cleaned.columns]
     return recode_sentinel(cleaned, spec.recoded).withColumns({
         "is_business_class": flag_equals("class", presets.BUSINESS_CLASS_VALUE),
         "cabin_rating": row_mean(presets.CABIN_COLS),

@@ -360,3 +360,38 @@ def region_statistics(rows: DataFrame, ensemble: Ensemble, inputs: Sequence[str]
     return stats.groupBy("feature", "region", "region_2", "own_region", "signature").agg(
         F.sum("rows").alias("rows"), F.sum("sum_probability").alias("sum_probability"),
         F.sum("correct").alias("correct"))
+
+
+def raised_scores(rows: DataFrame, ensemble: Ensemble, scenarios: dict[str, Sequence[str]], top: float, by: str) -> DataFrame:
+    """What raising inputs to ``top`` does to the rows that a model predicts 0.
+
+    Per value of ``by`` and scenario: unsatisfied_rows, won_rows (those predicted 1
+    afterwards) and probability_gain (the mean change).  A scenario raises all its inputs
+    that lie below ``top``; NULLs stay.  Equal rows are scored once.  Only trees that test
+    a raised input are walked again, and all trees are added up in the order of a plain scoring.
+    """
+    feats = ensemble.features
+    inputs = list(dict.fromkeys([*feats, *(c for columns in scenarios.values() for c in columns)]))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            mat = batch[inputs].to_numpy(float)
+            values = [ensemble.tree_values(k, mat, inputs) for k in range(len(ensemble.trees))]
+            before = sum(values, np.zeros(len(mat)))
+            low = before <= 0
+            for name, columns in scenarios.items():
+                changed, at = mat.copy(), [inputs.index(c) for c in columns]
+                changed[:, at] = np.where(mat[:, at] < top, top, mat[:, at])
+                again = [ensemble.tree_values(k, changed, inputs) if set(columns) & set(t.feature) else values[k]
+                         for k, t in enumerate(ensemble.trees)]
+                after = sum(again, np.zeros(len(mat)))
+                gain = 1 / (1 + np.exp(-after)) - 1 / (1 + np.exp(-before))
+                yield pd.DataFrame({by: batch["_group"], "raised": name, "n": batch["n"], "won": after > 0, "gain": gain})[low]
+
+    counted = rows.groupBy(F.col(by).alias("_group"), *[F.col(c).cast("double").alias(c) for c in inputs]).agg(F.count(F.lit(1)).alias("n"))
+    scored = counted.mapInPandas(compare, f"{by} long, raised string, n long, won boolean, gain double")
+    found = scored.groupBy(by, "raised").agg(
+        F.sum("n").alias("unsatisfied_rows"), F.coalesce(F.sum(F.when(F.col("won"), F.col("n"))), F.lit(0)).alias("won_rows"),
+        (F.sum(F.col("gain") * F.col("n")) / F.sum("n")).alias("probability_gain"))
+    return found.select(by, "raised", "unsatisfied_rows", "won_rows", (F.col("won_rows") / F.col("unsatisfied_rows")).alias("won_share"),
+                        "probability_gain")

@@ -85,28 +85,30 @@ class Ensemble:
 
     def log_odds_matrix(self, mat: np.ndarray, feats: list[str]) -> np.ndarray:
         """Log-odds of the rows of ``mat``, whose columns are the features ``feats``."""
-        fidx = {f: k for k, f in enumerate(feats)}
-        n = mat.shape[0]
-        out = np.zeros(n)
-        rows = np.arange(n)
-        for t in self.trees:
-            node_f = np.array([fidx[f] if f is not None else 0 for f in t.feature], dtype=np.int64)
-            node = np.zeros(n, dtype=np.int64)
-            for _ in range(len(t.feature)):
-                active = ~t.is_leaf[node]
-                if not active.any():
-                    break
-                idx = rows[active]
-                cur = node[idx]
-                x = mat[idx, node_f[cur]]
-                thr = t.threshold[cur]
-                with np.errstate(invalid="ignore"):
-                    go_left = np.where(np.isnan(x) | np.isnan(thr), t.default_left[cur], x <= thr)
-                node[idx] = np.where(go_left, t.left[cur], t.right[cur])
-            # A walk still inside the tree after visiting every node is on a cycle: it adds 0.
-            out += np.where(t.is_leaf[node], t.value[node], 0.0)
+        out = np.zeros(mat.shape[0])
+        for k in range(len(self.trees)):
+            out += self.tree_values(k, mat, feats)
         return out
 
+    def tree_values(self, k: int, mat: np.ndarray, feats: list[str]) -> np.ndarray:
+        """What tree ``k`` adds to the log-odds of the rows of ``mat``."""
+        t, fidx, n = self.trees[k], {f: i for i, f in enumerate(feats)}, mat.shape[0]
+        node_f = np.array([fidx[f] if f is not None else 0 for f in t.feature], dtype=np.int64)
+        node, rows = np.zeros(n, dtype=np.int64), np.arange(n)
+        for _ in range(len(t.feature)):
+            active = ~t.is_leaf[node]
+            if not active.any():
+                break
+            idx = rows[active]
+            cur = node[idx]
+            x = mat[idx, node_f[cur]]
+            thr = t.threshold[cur]
+            with np.errstate(invalid="ignore"):
+                go_left = np.where(np.isnan(x) | np.isnan(thr), t.default_left[cur], x <= thr)
+            node[idx] = np.where(go_left, t.left[cur], t.right[cur])
+        # A walk still inside the tree after visiting every node is on a cycle: it adds 0.
+        return np.where(t.is_leaf[node], t.value[node], 0.0)
+
 
 def _tree_column(t: Tree, i: int, path: frozenset) -> Column:
     if t.is_leaf[i]:

@@ -264,3 +264,14 @@ def permutation_importance(spark: SparkSession, data_dir: str, version: str = pr
     df = spark.createDataFrame(drops, "feature string, importance_mean double, importance_std double")
     w = Window.orderBy(F.col("importance_mean").desc(), F.col("feature").asc())
     return df.withColumn("rank", F.row_number().over(w).cast("bigint"))
+
+
+IMPROVABLE = ("wifi_service", "online_boarding", "cabin_rating", "service_rating")
+BEST_RATING = 5.0
+
+
+def improvement_potential(spark: SparkSession, data_dir: str, version: str = presets.DEFAULT_VERSION) -> DataFrame:
+    """How many passengers predicted dissatisfied the best ratings would win over, by reason for travel."""
+    rows = version_rows(spark, data_dir, version, ("train",))
+    scenarios = {c: [c] for c in IMPROVABLE} | {"all": list(IMPROVABLE)}
+    return explain.raised_scores(rows, ensemble_of(spark, data_dir, version), scenarios, BEST_RATING, "is_personal_travel")

@@ -7,12 +7,14 @@ model store for freshly trained models); the rows are the version's feature tabl
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinlens import presets
 from cabinlens.operators import evaluate, trees
+from cabinlens.operators.responses import overlap
 from cabinlens.operators.train import score_with
 from cabinlens.plans.survey import version_rows
 from cabinlens.session import work_path
@@ -104,3 +106,13 @@ def evaluate_job(spark: SparkSession, data_dir: str, versions=None,
     metrics.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("model_version").json(os.path.join(store_root, "metrics"))
     return stores.load_metrics(spark, store_root).where(F.col("model_version").isin(labels))
+
+
+def test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored model version, how many test rows repeat inputs seen in training, and its accuracy on them."""
+    found = []
+    for label, mv in presets.MODEL_VERSIONS.items():
+        learned = version_rows(spark, data_dir, label, ("train",))
+        test = trees.score(version_rows(spark, data_dir, label, ("test",)), ensemble_of(spark, data_dir, label), [*mv.inputs, presets.TARGET])
+        found.append(overlap(learned, test, mv.inputs, presets.TARGET).select(F.lit(label).alias("model_version"), "*"))
+    return reduce(DataFrame.unionByName, found)

@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from cabinlens import presets
 from cabinlens.operators import clean, rates
+from cabinlens.operators.responses import each_response_once
 from cabinlens.session import work_path
-from cabinlens.sources.tables import read_raw
+from cabinlens.sources.tables import RAW_SCHEMA, read_raw
 
 
 def cleaned(spark: SparkSession, data_dir: str, splits=presets.SPLITS) -> DataFrame:
@@ -107,3 +108,16 @@ def build_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     schema = T.StructType([T.StructField("table", T.StringType()), T.StructField("split", T.StringType()),
                            T.StructField("rows", T.LongType()), T.StructField("columns", T.LongType())])
     return spark.createDataFrame(out.collect(), schema)
+
+
+def deduplicate_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish both raw splits with every response once, however often it landed.
+
+    Each split is a table of its own, ``{out_dir}/split=...``, which replaces an earlier one.
+    """
+    out_dir = out_dir or work_path(spark, "responses")
+    for split in presets.SPLITS:
+        once = each_response_once(read_raw(spark, data_dir, (split,)).drop("split"))
+        once.write.mode("overwrite").parquet(os.path.join(out_dir, f"split={split}"))
+    schema = T.StructType([T.StructField("split", T.StringType()), *RAW_SCHEMA, T.StructField("arrivals", T.LongType())])
+    return spark.read.schema(schema).parquet(out_dir).select(*schema.fieldNames())

@@ -8,6 +8,8 @@ model version under the shared work folder.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -17,12 +19,12 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from cabinlens import presets
-from cabinlens.operators import evaluate, sampling, train
+from cabinlens.operators import boosting, evaluate, sampling, train, trees
 from cabinlens.operators.encode import fit_encoder, fit_one_hot, fit_scaler, mark_unknown, one_hot_layout
 from cabinlens.plans.survey import version_rows
 from cabinlens.session import work_path
 from cabinlens.sources import stores
-from cabinlens.sources.tables import read_table
+from cabinlens.sources.tables import MODEL_NODES_SCHEMA, read_table
 
 REPORT_COLUMNS = ["report_row", "accuracy", "precision", "recall", "f1_score", "auc", "support"]
 _TRIALS_SCHEMA = ("trial bigint, n_estimators bigint, max_depth bigint, learning_rate double, "
@@ -271,3 +273,45 @@ def train_job(spark: SparkSession, data_dir: str, version: str = presets.DEFAULT
     model = fit_version(spark, data_dir, mv.label, params)
     stores.save_model(model.nodes_frame(spark), store_root, mv.label)
     return stores.load_model(spark, store_root, mv.label)
+
+
+def retrain_and_evaluate(spark: SparkSession, data_dir: str, version: str = presets.DEFAULT_VERSION,
+                         n_trials: int = presets.N_TRIALS, store_root: str | None = None) -> DataFrame:
+    """Search, train and evaluate a version, each stage from what the last one stored.
+
+    A run keeps its parameters, model and metrics in a folder of its own.  They become the
+    version's current ones together, after the last stage; a run that fails changes nothing.
+    """
+    mv = presets.model_version(version)
+    store_root = store_root or _store(spark)
+    run = uuid.uuid4().hex
+    folder = os.path.join(store_root, "runs", run)
+    searched = tune_job(spark, data_dir, mv.label, n_trials, folder)
+    train_job(spark, data_dir, mv.label, folder, tuned=True)
+    ensemble = trees.load_ensemble(stores.load_model(spark, folder, mv.label), mv.label)
+    scored = train.score_with(ensemble, encodable_test_rows(spark, data_dir, mv.label, folder), ["split", presets.TARGET])
+    metrics = _report(scored, {"test": "Test"}).withColumnRenamed("report_row", "model_version")
+    stores.save_metrics(metrics, folder, mv.label)
+    stores.publish_run(spark, store_root, mv.label, run)
+    stored = stores.load_metrics(spark, stores.current_run(spark, store_root, mv.label))
+    return searched.join(stored, "model_version")
+
+
+def input_ablation(spark: SparkSession, data_dir: str, version: str = "v2.1") -> DataFrame:
+    """Test AUC of a version refitted without each of its inputs, from one set of counted rows."""
+    mv = presets.model_version(version)
+    numbers, names = train.as_numbers(version_rows(spark, data_dir, mv.label, ("train",)), mv.label, [presets.TARGET])
+    dropped = ["none", *mv.inputs]
+    left_out = [[column for column, name in names.items() if name == d or name.startswith(f"{d} (")] for d in dropped]
+    counts = boosting.count_rows(numbers, list(names), presets.TARGET)
+    settings = current_params(spark, data_dir, mv.label).boosting()
+    nodes = boosting.fit_without(counts, list(names), presets.TARGET, settings, left_out).collect()
+    test = encodable_test_rows(spark, data_dir, mv.label)
+    scored = []
+    for k, d in enumerate(dropped):
+        own = [(d, r.tree_id, r.node_id, names.get(r.feature), *r[4:]) for r in nodes if r.variant == k]
+        ensemble = trees.load_ensemble(spark.createDataFrame(own, MODEL_NODES_SCHEMA), d)
+        scored.append(train.score_with(ensemble, test, [presets.TARGET]).withColumn("dropped_input", F.lit(d)))
+    auc = {r.dropped_input: r.auc for r in evaluate.roc_auc(reduce(DataFrame.unionByName, scored), "dropped_input").collect()}
+    return spark.createDataFrame([(d, len(mv.inputs) - (d != "none"), auc[d], auc["none"] - auc[d]) for d in dropped],
+                                 "dropped_input string, inputs bigint, auc double, auc_loss double")
