@@ -99,9 +99,7 @@ def evaluate_job(spark: SparkSession, data_dir: str, versions=None,
         one = score_with(ensemble, rows, ["split", "id", presets.TARGET]) \
             .withColumn("model_version", F.lit(label))
         scored = one if scored is None else scored.unionByName(one)
-    report = evaluate.classification_report(scored, group="model_version")
-    auc = evaluate.roc_auc(scored, group="model_version").select("model_version", "auc")
-    metrics = report.join(auc, "model_version").select(
+    metrics = evaluate.full_report(scored, group="model_version").select(
         "accuracy", "precision", "recall", "f1_score", "auc", "support", "model_version")
     metrics.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("model_version").json(os.path.join(store_root, "metrics"))
