@@ -12,11 +12,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 10_000
-
 
 @dataclass(frozen=True)
 class Scaler:
@@ -81,24 +79,22 @@ def fit_one_hot(train: DataFrame, categorical: Sequence[str]) -> OneHot:
     """Distinct training values of each categorical input, sorted, NULL last."""
     cats = {}
     for c in categorical:
-        values = [r[0] for r in train.select(F.col(c).cast("string")).distinct()
-                  .limit(MAX_CATEGORIES + 1).collect()]
-        if len(values) > MAX_CATEGORIES:
-            raise ValueError(f"{c} has more than {MAX_CATEGORIES} categories")
+        values = [r[0] for r in train.select(F.col(c).cast("string")).distinct().collect()]
         present = sorted(v for v in values if v is not None)
         cats[c] = present + ([None] if any(v is None for v in values) else [])
     return OneHot(cats)
 
 
-def one_hot_layout(spark: SparkSession, encoder: OneHot) -> DataFrame:
-    """(column, category, position, kept, output_name) rows of a fitted one-hot layout."""
-    rows = []
-    for col, cats in encoder.categories.items():
-        kept = {i for i, _ in encoder.kept(col)}
-        for i, v in enumerate(cats):
-            rows.append((col, v, i, i in kept, encoder.output_name(col, v)))
-    return spark.createDataFrame(
-        rows, "column string, category string, position bigint, kept boolean, output_name string")
+def one_hot_layout(train: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """(column, category, position, kept, output_name) rows of the layout that ``train`` gives, however many there are."""
+    pairs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("category")) for c in categorical]
+    stacked = F.array(*pairs).cast("array<struct<column: string, category: string>>")
+    found = train.select(F.explode(stacked).alias("c")).select("c.*").distinct()
+    of_column = Window.partitionBy("column")
+    position = F.row_number().over(of_column.orderBy(F.asc_nulls_last("category"))) - 1
+    n = F.count(F.lit(1)).over(of_column)
+    return found.select("column", "category", position.cast("bigint").alias("position"), ((position > 0) | (n != 2)).alias("kept"),
+                        F.concat("column", F.lit(" ("), F.coalesce("category", F.lit("NULL")), F.lit(")")).alias("output_name"))
 
 
 def mark_unknown(rows: DataFrame, learned: DataFrame, categorical: Sequence[str], name: str = "unknown") -> DataFrame:

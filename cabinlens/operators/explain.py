@@ -8,24 +8,24 @@ Shapley values (interventional, against a background B): for a leaf whose path
 tests features f_1..f_m, a row x and a background row z only matter through which
 path conditions each passes.  Features that pass for x only (a of them) gain
 v (a-1)! b! / (a+b)!, those passing for z only (b of them) lose v a! (b-1)! / (a+b)!;
-if some feature fails for both, the leaf adds nothing.  The background is folded
-into one table per leaf indexed by x's pass pattern (2^m entries), so the work per
-explained row is one table lookup per leaf, independent of the background size.
+if some feature fails for both, the leaf adds nothing.  The background is folded into
+counts of the pass patterns that it shows per leaf, and a batch works out a leaf once per
+pattern of its own rows, so the work hardly depends on the background's size.
 
 Partial dependence and permutation importance use the fact that a tree ensemble
 sees a feature only through the interval between consecutive thresholds (its
 "region").  Each row is scored once per region of each feature, and batches emit
 partial sums per (feature, region), which Spark adds up; grid values map to
-regions afterwards.  Permutation importance draws, per repeat, the exact
-distribution of a random permutation (a multivariate hypergeometric split of the
-column's region counts over rows grouped by their per-region correctness), from
-those aggregated counts.
+regions afterwards.  Permutation importance is the mean over all permutations, which
+follows from sums per pair of regions.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -33,10 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabinlens.operators.trees import Ensemble, Tree
+from cabinlens.operators.trees import Ensemble, Tree, score
 
-MAX_PATH_FEATURES = 14
-MAX_BACKGROUND = 1_000_000
 
 
 def _frame_values(pdf: pd.DataFrame, cols: Sequence[str]) -> dict[str, np.ndarray]:
@@ -50,18 +48,6 @@ def _frame_values(pdf: pd.DataFrame, cols: Sequence[str]) -> dict[str, np.ndarra
     return out
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the default parallelism before a Python-heavy stage.
-
-    A large table already arrives in many partitions and is left alone; a table
-    stored as a few big row groups would otherwise feed one Python worker.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 # ----------------------------------------------------------------------------- Shapley values
 
 
@@ -104,6 +90,7 @@ def _passes(values: np.ndarray, lo: float, hi: float, nan_ok: bool) -> np.ndarra
     return np.where(nan, nan_ok, inside)
 
 
+@cache
 def _shapley_weights(m: int) -> tuple[np.ndarray, np.ndarray]:
     """gain[a, b] = (a-1)! b! / (a+b)!, loss[a, b] = a! (b-1)! / (a+b)!."""
     gain = np.zeros((m + 1, m + 1))
@@ -120,63 +107,73 @@ def _shapley_weights(m: int) -> tuple[np.ndarray, np.ndarray]:
     return gain, loss
 
 
-_POPCOUNT = np.array([bin(i).count("1") for i in range(1 << MAX_PATH_FEATURES)], dtype=np.int64)
+def _patterns(mat: np.ndarray, conds: Sequence[tuple[int, float, float, bool]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of 'passes condition j', and which of them each row of ``mat`` shows."""
+    passes = np.zeros((len(mat), len(conds)), bool)
+    codes = np.zeros(len(mat), np.int64)
+    for j, (k, lo, hi, nan_ok) in enumerate(conds):
+        passes[:, j] = _passes(mat[:, k], lo, hi, nan_ok)
+        codes = codes * 2 + passes[:, j]
+        if j % 60 == 59:  # before the codes overflow
+            codes = pd.factorize(codes)[0]
+    shown, distinct = pd.factorize(codes)
+    example = np.zeros(len(distinct), np.int64)
+    example[shown] = np.arange(len(mat))
+    return passes[example], shown
 
 
-def build_shap_tables(ensemble: Ensemble, background: pd.DataFrame, weights: np.ndarray,
-                      inputs: Sequence[str]) -> list[tuple[list[tuple[int, float, float, bool]], np.ndarray]]:
-    """Per leaf: its merged conditions (input index, lo, hi, nan_ok) and the table
-    phi[px, j] of attribution to its j-th path feature for x's pass pattern px,
-    averaged over the weighted background."""
+def leaf_conditions(ensemble: Ensemble, inputs: Sequence[str]) -> list[tuple[float, list[tuple[int, float, float, bool]]]]:
+    """Per leaf: its value and its merged conditions (input index, lo, hi, nan_ok)."""
     idx = {c: k for k, c in enumerate(inputs)}
-    bg = _frame_values(background, inputs)
-    w = np.asarray(weights, dtype=float)
-    total = w.sum()
-    out = []
-    for tree in ensemble.trees:
-        for value, conds in _leaf_paths(tree):
-            m = len(conds)
-            if m > MAX_PATH_FEATURES:
-                raise ValueError(f"a leaf path tests {m} features; at most {MAX_PATH_FEATURES} supported")
-            for f, *_ in conds:
-                if f not in idx:
-                    raise ValueError(f"the model tests {f!r}, which is not a model input")
-            size = 1 << m
-            pz = np.zeros(len(w), dtype=np.int64)
-            for j, (f, lo, hi, nan_ok) in enumerate(conds):
-                pz |= _passes(bg[f], lo, hi, nan_ok).astype(np.int64) << j
-            wz = np.bincount(pz, weights=w, minlength=size) / total
-            gain, loss = _shapley_weights(m)
-            full = size - 1
-            px = np.arange(size)[:, None]
-            pzs = np.arange(size)[None, :]
-            reach = ((px | pzs) & full) == full
-            sx = px & ~pzs & full
-            sz = ~px & pzs & full
-            a, b = _POPCOUNT[sx], _POPCOUNT[sz]
-            phi = np.zeros((size, max(m, 1)))
-            for j in range(m):
-                bit = 1 << j
-                g = np.where(reach & ((sx & bit) != 0), gain[a, b], 0.0)
-                lss = np.where(reach & ((sz & bit) != 0), loss[a, b], 0.0)
-                phi[:, j] = value * ((g - lss) @ wz)
-            out.append(([(idx[f], lo, hi, nan_ok) for f, lo, hi, nan_ok in conds], phi))
+    unknown = set(ensemble.features) - set(idx)
+    if unknown:
+        raise ValueError(f"the model tests {sorted(unknown)}, which are not model inputs")
+    return [(value, [(idx[f], *rest) for f, *rest in conds]) for tree in ensemble.trees for value, conds in _leaf_paths(tree)]
+
+
+def _matrix(pdf: pd.DataFrame, inputs: Sequence[str]) -> np.ndarray:
+    values = _frame_values(pdf, inputs)
+    return np.stack([values[c] for c in inputs], axis=1) if inputs else np.zeros((len(pdf), 0))
+
+
+def count_patterns(leaves, background: pd.DataFrame, weights: np.ndarray, inputs: Sequence[str]) -> pd.DataFrame:
+    """leaf, pattern, weight: which conditions of each leaf background rows pass, and how many rows show it."""
+    mat, found = _matrix(background, inputs), []
+    for leaf, (_, conds) in enumerate(leaves):
+        patterns, shown = _patterns(mat, conds)
+        found += [(leaf, p.tobytes(), w) for p, w in zip(patterns, np.bincount(shown, weights, len(patterns)))]
+    return pd.DataFrame(found, columns=["leaf", "pattern", "weight"])
+
+
+def shap_tables(leaves, counts: pd.DataFrame) -> list[tuple]:
+    """Per leaf: its value, conditions, background patterns and their shares."""
+    out = [(value, conds, np.zeros((0, len(conds)), bool), np.zeros(0)) for value, conds in leaves]
+    for leaf, rows in counts.groupby("leaf"):
+        value, conds = leaves[leaf]
+        patterns = np.array([np.frombuffer(p, bool) for p in rows["pattern"]]).reshape(len(rows), len(conds))
+        out[leaf] = value, conds, patterns, (rows["weight"] / rows["weight"].sum()).to_numpy()
     return out
 
 
+def build_shap_tables(ensemble: Ensemble, background: pd.DataFrame, weights: np.ndarray, inputs: Sequence[str]) -> list[tuple]:
+    """shap_tables() of a background in memory."""
+    leaves = leaf_conditions(ensemble, inputs)
+    return shap_tables(leaves, count_patterns(leaves, background, np.asarray(weights, dtype=float), inputs))
+
+
 def shap_frame(pdf: pd.DataFrame, tables, inputs: Sequence[str]) -> np.ndarray:
-    """Attributions (rows x inputs) of a batch from the per-leaf tables."""
-    n = len(pdf)
-    vals = _frame_values(pdf, inputs)
-    mat = np.stack([vals[c] for c in inputs], axis=1) if inputs else np.zeros((n, 0))
-    phi = np.zeros((n, len(inputs)))
-    for conds, table in tables:
-        px = np.zeros(n, dtype=np.int64)
-        for j, (k, lo, hi, nan_ok) in enumerate(conds):
-            px |= _passes(mat[:, k], lo, hi, nan_ok).astype(np.int64) << j
-        contrib = table[px]
+    """Attributions (rows x inputs) of a batch: each leaf's are worked out once per pattern that the batch shows."""
+    mat = _matrix(pdf, inputs)
+    phi = np.zeros((len(pdf), len(inputs)))
+    for value, conds, background, shares in tables:
+        own, shown = _patterns(mat, conds)
+        only_own, only_other = own[:, None] & ~background, ~own[:, None] & background
+        a, b = only_own.sum(axis=2), only_other.sum(axis=2)
+        reached = (own[:, None] | background).all(axis=2) * shares
+        gain, loss = _shapley_weights(len(conds))
+        part = value * (np.einsum("pq,pqj->pj", gain[a, b] * reached, only_own) - np.einsum("pq,pqj->pj", loss[a, b] * reached, only_other))
         for j, (k, *_rest) in enumerate(conds):
-            phi[:, k] += contrib[:, j]
+            phi[:, k] += part[shown, j]
     return phi
 
 
@@ -192,20 +189,21 @@ def shap_values(rows: DataFrame, ensemble: Ensemble, inputs: Sequence[str], back
     """Long table (row_id, id, feature, value, shap, base_value[, extra...]) of attributions.
 
     ``rows`` must carry ``row_id``, ``id`` and the inputs; ``background`` the inputs.
-    The background is collapsed to distinct input vectors with weights before it is
-    collected, and its size is checked.
+    Executors count which leaf conditions background rows pass; only these counts are collected.
     """
     inputs = list(inputs)
-    bg_counts = background.groupBy(*inputs).agg(F.count(F.lit(1)).alias("_w"))
-    bg_rows = bg_counts.limit(MAX_BACKGROUND + 1).toPandas()
-    if len(bg_rows) > MAX_BACKGROUND:
-        raise ValueError(f"background has more than {MAX_BACKGROUND} distinct rows")
-    if len(bg_rows) == 0:
+    leaves = leaf_conditions(ensemble, inputs)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield count_patterns(leaves, pdf, np.ones(len(pdf)), inputs)
+
+    counts = background.select(*inputs).mapInPandas(count, "leaf int, pattern binary, weight double").groupBy("leaf", "pattern").agg(
+        F.sum("weight").alias("weight")).toPandas()
+    base_value = score(background, ensemble, []).agg(F.avg("log_odds")).first()[0]
+    if base_value is None:
         raise ValueError("background is empty")
-    weights = bg_rows["_w"].to_numpy(dtype=float)
-    tables = build_shap_tables(ensemble, bg_rows, weights, inputs)
-    bg_logodds = ensemble.log_odds(_frame_values(bg_rows, inputs), len(bg_rows))
-    base_value = float(np.dot(bg_logodds, weights) / weights.sum())
+    tables = shap_tables(leaves, counts)
     extra = list(extra)
     schema = T.StructType(list(SHAP_SCHEMA.fields) + [rows.schema[e] for e in extra])
 
@@ -229,7 +227,8 @@ def shap_values(rows: DataFrame, ensemble: Ensemble, inputs: Sequence[str], back
             yield out
 
     narrow = rows.select("row_id", "id", *inputs, *[e for e in extra if e not in inputs])
-    return spread(narrow).mapInPandas(explain, schema)
+    # A table may be stored as a few large row groups, each of which one task reads.
+    return narrow.repartition("row_id").mapInPandas(explain, schema)
 
 
 # ----------------------------------------------------------------------------- regions
@@ -269,97 +268,86 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 REGION_SCHEMA = T.StructType([
     T.StructField("feature", T.StringType()), T.StructField("region", T.LongType()),
     T.StructField("region_2", T.LongType()), T.StructField("own_region", T.LongType()),
-    T.StructField("signature", T.StringType()), T.StructField("rows", T.LongType()),
-    T.StructField("sum_probability", T.DoubleType()), T.StructField("correct", T.LongType()),
+    T.StructField("rows", T.LongType()), T.StructField("sum_probability", T.DoubleType()),
+    T.StructField("correct", T.LongType()),
 ])
 
 
 def region_statistics(rows: DataFrame, ensemble: Ensemble, inputs: Sequence[str],
                       pairs: Sequence[tuple[str, str]] = (), label: str | None = None,
-                      signatures: bool = False) -> DataFrame:
+                      joint: bool = False) -> DataFrame:
     """Per (feature, region[, region_2]) the number of rows, the sum of predicted
     probabilities and the number of correct predictions with the feature forced into
-    that region; optionally per (feature, own region, correctness signature) row counts.
+    that region.  With ``joint`` also the rows per own region, and per pair of regions the
+    rows that are predicted correctly in both (region <= region_2).
 
-    Batches pre-aggregate before anything is shuffled.
+    Equal rows are scored once, and tasks add up their rows before anything is shuffled.
     """
     inputs = list(inputs)
     tested = [f for f in inputs if f in set(ensemble.features)]
-    regions = {f: feature_regions(ensemble, f) for f in tested}
-    split = {f: _SplitEnsemble(ensemble, [f]) for f in tested}
-    pair_split = {p: _SplitEnsemble(ensemble, list(p)) for p in pairs}
-    for a, b in pairs:
-        for f in (a, b):
-            if f not in regions:
-                regions[f] = feature_regions(ensemble, f)
-    cols = list(dict.fromkeys(inputs + [c for p in pairs for c in p] + ensemble.features))
-
-    feats = ensemble.features
-    fpos = {f: k for k, f in enumerate(feats)}
+    regions = {f: feature_regions(ensemble, f) for f in {*tested, *(f for p in pairs for f in p)}}
+    feats = list(dict.fromkeys([*inputs, *(c for p in pairs for c in p), *ensemble.features]))
+
+    def forced(mat: np.ndarray, full: np.ndarray, features: Sequence[str]) -> Iterator[tuple[tuple[int, ...], np.ndarray]]:
+        """Each combination of regions with the log-odds of all rows forced into it."""
+        testing, mat = _SplitEnsemble(ensemble, features).testing, mat.copy()
+        rest = full - testing.log_odds_matrix(mat, feats)
+        for combination in product(*(enumerate(regions[f][1]) for f in features)):
+            for f, (_, value) in zip(features, combination):
+                mat[:, feats.index(f)] = value
+            yield tuple(r for r, _ in combination), rest + testing.log_odds_matrix(mat, feats)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, np.ndarray] = {}
+
+        def add(key: tuple, n: float, probability: float, correct: float) -> None:
+            sums[key] = sums.get(key, 0.0) + np.array([n, probability, correct])
+
         for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            vals = _frame_values(pdf, cols)
-            y = pdf[label].to_numpy() if label else None
-            mat = np.empty((n, max(1, len(feats))))
-            for k, f in enumerate(feats):
-                mat[:, k] = vals[f]
+            values, n = _frame_values(pdf, feats), pdf["_rows"].to_numpy(float)
+            y = pdf[label].to_numpy() if label else np.full(len(pdf), -1)
+            mat = np.column_stack([values[f] for f in feats])
             full = ensemble.log_odds_matrix(mat, feats)
-            recs = []
             # Unforced rows, under feature "" (baseline probability and accuracy).
-            p0 = _sigmoid(full)
-            c0 = int(((full > 0).astype(int) == y).sum()) if label else 0
-            recs.append(("", -1, -1, -1, "", n, float(p0.sum()), c0))
+            add(("", -1, -1, -1), n.sum(), n @ _sigmoid(full), n @ ((full > 0) == y))
             for f in tested:
-                thr, reps = regions[f]
-                testing = split[f].testing
-                rest = full - testing.log_odds_matrix(mat, feats)
-                k = fpos[f]
-                saved = mat[:, k].copy()
-                correct_bits = []
-                for r, rep in enumerate(reps):
-                    mat[:, k] = rep
-                    lo = rest + testing.log_odds_matrix(mat, feats)
-                    pr = _sigmoid(lo)
-                    ok = ((lo > 0).astype(int) == y) if label else np.zeros(n, dtype=bool)
-                    recs.append((f, r, -1, -1, "", n, float(pr.sum()), int(ok.sum())))
-                    correct_bits.append(ok)
-                mat[:, k] = saved
-                if signatures and label:
-                    own = region_of(vals[f], thr)
-                    sig = np.stack(correct_bits, axis=1).astype(np.int8)
-                    keys = pd.DataFrame({"own": own, "sig": ["".join(map(str, s)) for s in sig]})
-                    for (o, s), cnt in keys.groupby(["own", "sig"]).size().items():
-                        recs.append((f, -1, -1, int(o), s, int(cnt), 0.0, 0))
-            for a, b in pairs:
-                ta, ra = regions[a]
-                tb, rb = regions[b]
-                testing = pair_split[(a, b)].testing
-                rest = full - testing.log_odds_matrix(mat, feats)
-                ka, kb = fpos.get(a), fpos.get(b)
-                saved_a = mat[:, ka].copy() if ka is not None else None
-                saved_b = mat[:, kb].copy() if kb is not None else None
-                for i, va in enumerate(ra):
-                    for j, vb in enumerate(rb):
-                        if ka is not None:
-                            mat[:, ka] = va
-                        if kb is not None:
-                            mat[:, kb] = vb
-                        pr = _sigmoid(rest + testing.log_odds_matrix(mat, feats))
-                        recs.append((f"{a}\t{b}", i, j, -1, "", n, float(pr.sum()), 0))
-                if ka is not None:
-                    mat[:, ka] = saved_a
-                if kb is not None:
-                    mat[:, kb] = saved_b
-            yield pd.DataFrame(recs, columns=REGION_SCHEMA.fieldNames())
-
-    stats = spread(rows.select(*cols, *([label] if label else []))).mapInPandas(run, REGION_SCHEMA)
-    return stats.groupBy("feature", "region", "region_2", "own_region", "signature").agg(
-        F.sum("rows").alias("rows"), F.sum("sum_probability").alias("sum_probability"),
-        F.sum("correct").alias("correct"))
+                right = []
+                for (r,), log_odds in forced(mat, full, [f]):
+                    right.append((log_odds > 0) == y)
+                    add((f, r, -1, -1), n.sum(), n @ _sigmoid(log_odds), n @ right[-1])
+                if joint:
+                    own, right = region_of(values[f], regions[f][0]), np.array(right, float)
+                    for r, count in enumerate(np.bincount(own, n, len(right))):
+                        add((f, -1, -1, r), count, 0.0, 0.0)
+                    both = (right * n) @ right.T
+                    for r, s in zip(*np.triu_indices(len(right))):
+                        add((f, r, s, -1), 0.0, 0.0, both[r, s])
+            for pair in pairs:
+                for (r, s), log_odds in forced(mat, full, pair):
+                    add(("\t".join(pair), r, s, -1), n.sum(), n @ _sigmoid(log_odds), 0.0)
+        yield pd.DataFrame([(*k, int(round(v[0])), v[1], int(round(v[2]))) for k, v in sums.items()], columns=REGION_SCHEMA.fieldNames())
+
+    kinds = dict(rows.dtypes)
+    numbers = [(F.col(f).cast("double") if kinds.get(f) != "string" else F.lit(None).cast("double")).alias(f) for f in feats]
+    counted = rows.select(*numbers, *([label] if label else [])).groupBy(*feats, *([label] if label else [])).agg(F.count(F.lit(1)).alias("_rows"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counted.repartition(tasks).mapInPandas(run, REGION_SCHEMA).groupBy("feature", "region", "region_2", "own_region").agg(
+        F.sum("rows").alias("rows"), F.sum("sum_probability").alias("sum_probability"), F.sum("correct").alias("correct"))
+
+
+def permutation_drop(own: np.ndarray, both: np.ndarray, baseline: float) -> tuple[float, float]:
+    """Mean and standard deviation, over all permutations of a column, of the loss in accuracy.
+
+    ``own`` counts the rows per region of the column, ``both[r, s]`` those predicted correctly
+    when forced into r as well as into s.  A permutation gives row i the region of row j, so
+    the number of correct rows is a sum of a(i, sigma(i)), where a(i, j) says whether row i is
+    correct in j's region.  Its moments (Hoeffding's) need only sums over regions.
+    """
+    n = own.sum()
+    total = own @ np.diag(both)  # all a(i, j)
+    by_row, by_column = own @ both @ own, own @ np.diag(both) ** 2  # squared sums over j and over i
+    variance = (total - (by_row + by_column) / n + (total / n) ** 2) / max(n - 1, 1)
+    return float(baseline - total / n / n), float(np.sqrt(max(variance, 0.0)) / n)
 
 
 def raised_scores(rows: DataFrame, ensemble: Ensemble, scenarios: dict[str, Sequence[str]], top: float, by: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A model is a set of node rows (model_version, tree_id, node_id, feature,
 threshold, default_left, left_child, right_child, leaf_value).  Its size is fixed
 by the model, not by the data, so it is the one thing besides statistics that is
-brought to the driver (with a size check).  Rows are scored per Arrow batch by a NumPy
+brought to the driver.  Rows are scored per Arrow batch by a NumPy
 evaluator of the trees, which also serves the operators that score many variants of
 each row (partial dependence, permutation importance).
 """
@@ -17,8 +17,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_NODES = 1_000_000
-
 
 @dataclass(frozen=True)
 class Tree:
@@ -128,17 +126,15 @@ def _tree_column(t: Tree, i: int, path: frozenset) -> Column:
 def load_ensemble(nodes: DataFrame, version: str) -> Ensemble:
     """Collect one version's node rows (a bounded model) into an :class:`Ensemble`.
 
-    Raises if the version is absent or the model is larger than ``MAX_NODES``.
+    Raises if the version is absent.
     """
     rows = (nodes.where(F.col("model_version") == version)
             .select("tree_id", "node_id", "feature", "threshold", "default_left",
                     "left_child", "right_child", "leaf_value")
             .dropDuplicates(["tree_id", "node_id"])
-            .limit(MAX_NODES + 1).collect())
+            .collect())
     if not rows:
         raise ValueError(f"model version {version!r} has no stored trees")
-    if len(rows) > MAX_NODES:
-        raise ValueError(f"model version {version!r} has more than {MAX_NODES} nodes")
     by_tree: dict[int, list] = {}
     for r in rows:
         by_tree.setdefault(int(r["tree_id"]), []).append(r)

@@ -215,52 +215,37 @@ def approx_dependence_grid(spark: SparkSession, data_dir: str, version: str = "v
 # ----------------------------------------------------------------------------- permutation
 
 
-def permutation_drops(rows: DataFrame, ensemble: trees.Ensemble, inputs, label: str,
-                      repeats: int = 10, seed: int = 99) -> list[tuple[str, float, float]]:
-    """(feature, mean drop, population sd of drops) per input over ``repeats`` random
-    permutations of that input's column."""
-    stats = explain.region_statistics(rows, ensemble, inputs, label=label, signatures=True).collect()
-    base = next(r for r in stats if r["feature"] == "")
-    n = base["rows"]
-    baseline = base["correct"] / n if n else 0.0
-    rng = np.random.default_rng(seed)
+def permutation_drops(rows: DataFrame, ensemble: trees.Ensemble, inputs, label: str) -> list[tuple[str, float, float]]:
+    """(feature, mean drop in accuracy, standard deviation) per input, over all permutations of its column.
+
+    What reaches the driver depends on the model only: one number per pair of an input's regions.
+    """
+    stats = explain.region_statistics(rows, ensemble, inputs, label=label, joint=True).collect()
+    base = next((r for r in stats if r["feature"] == ""), None)
     out = []
     for f in inputs:
-        if f not in ensemble.features:
+        own = {r["own_region"]: r["rows"] for r in stats if r["feature"] == f and r["own_region"] >= 0}
+        if not own:  # the model doesn't read it, or there are no rows
             out.append((f, 0.0, 0.0))
             continue
-        sigs = [(r["own_region"], r["signature"], r["rows"]) for r in stats
-                if r["feature"] == f and r["signature"]]
-        n_regions = len(sigs[0][1])
-        own = np.zeros(n_regions, dtype=np.int64)
-        groups: dict[str, int] = {}
-        for o, s, c in sigs:
-            own[o] += c
-            groups[s] = groups.get(s, 0) + c
-        names = sorted(groups)
-        bits = np.array([[int(ch) for ch in s] for s in names], dtype=np.int64)
-        sizes = np.array([groups[s] for s in names], dtype=np.int64)
-        drops = []
-        for _ in range(repeats):
-            urn = own.copy()
-            correct = 0
-            for g in range(len(names)):
-                draw = rng.multivariate_hypergeometric(urn, int(sizes[g]))
-                urn -= draw
-                correct += int(np.dot(draw, bits[g]))
-            drops.append(baseline - correct / n)
-        out.append((f, float(np.mean(drops)), float(np.std(drops))))
+        both = np.zeros((len(own), len(own)))
+        for r in stats:
+            if r["feature"] == f and r["region_2"] >= 0:
+                both[r["region"], r["region_2"]] = both[r["region_2"], r["region"]] = r["correct"]
+        counts = np.array([own[r] for r in range(len(own))], float)
+        out.append((f, *explain.permutation_drop(counts, both, base["correct"] / base["rows"])))
     return out
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, version: str = presets.DEFAULT_VERSION,
-                           repeats: int = 10, seed: int = presets.MODEL_SEED) -> DataFrame:
-    """Mean drop in accuracy when one input column is randomly permuted, over repeats."""
+def permutation_importance(spark: SparkSession, data_dir: str, version: str = presets.DEFAULT_VERSION) -> DataFrame:
+    """Mean drop in accuracy when one input column is randomly permuted.
+
+    The mean and the standard deviation are those over all permutations, so nothing is drawn.
+    A model can't read text, so permuting a text input changes nothing.
+    """
     mv = presets.model_version(version)
-    ensemble = ensemble_of(spark, data_dir, mv.label)
     rows = version_rows(spark, data_dir, mv.label, ("train",))
-    numeric_inputs = [c for c in mv.inputs if dict(rows.dtypes)[c] != "string"]
-    drops = permutation_drops(rows, ensemble, numeric_inputs, presets.TARGET, repeats, seed)
+    drops = permutation_drops(rows, ensemble_of(spark, data_dir, mv.label), mv.inputs, presets.TARGET)
     df = spark.createDataFrame(drops, "feature string, importance_mean double, importance_std double")
     w = Window.orderBy(F.col("importance_mean").desc(), F.col("feature").asc())
     return df.withColumn("rank", F.row_number().over(w).cast("bigint"))

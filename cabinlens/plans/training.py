@@ -20,7 +20,7 @@ from pyspark.storagelevel import StorageLevel
 
 from cabinlens import presets
 from cabinlens.operators import boosting, evaluate, sampling, train, trees
-from cabinlens.operators.encode import fit_encoder, fit_one_hot, fit_scaler, mark_unknown, one_hot_layout
+from cabinlens.operators.encode import fit_encoder, fit_scaler, mark_unknown, one_hot_layout
 from cabinlens.plans.survey import version_rows
 from cabinlens.session import work_path
 from cabinlens.sources import stores
@@ -52,7 +52,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str, version: str = "v1.0") ->
     """The one-hot layout of the categorical inputs, fitted on the training split."""
     mv = presets.model_version(version)
     rows = version_rows(spark, data_dir, mv.label, ("train",))
-    return one_hot_layout(spark, fit_one_hot(rows, mv.categorical_inputs))
+    return one_hot_layout(rows, mv.categorical_inputs)
 
 
 def encode_features(spark: SparkSession, data_dir: str,

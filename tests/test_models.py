@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cabinlens import presets
 from cabinlens.operators import evaluate, explain, trees
 from cabinlens.plans import explain as explain_jobs
 from cabinlens.plans import models
@@ -168,7 +169,7 @@ def test_permutation_importance_close_to_expected_drop(spark, small_dir):
     vals = {c: pd.to_numeric(pdf[c]).astype(float).to_numpy() for c in ensemble.features}
     base = np.mean((ensemble.log_odds(vals, len(pdf)) > 0).astype(int) == y)
     drops = dict((f, m) for f, m, _ in explain_jobs.permutation_drops(
-        rows, ensemble, ["wifi_service", "is_personal_travel"], "satisfied", repeats=40, seed=3))
+        rows, ensemble, ["wifi_service", "is_personal_travel"], "satisfied"))
     for f in ("wifi_service", "is_personal_travel"):
         # expected accuracy over uniformly random permutations: every row gets every value equally
         col = vals[f]
@@ -177,7 +178,20 @@ def test_permutation_importance_close_to_expected_drop(spark, small_dir):
             forced = dict(vals)
             forced[f] = np.full(len(pdf), np.nan if v == -999 else v)
             acc += cnt / len(col) * np.mean((ensemble.log_odds(forced, len(pdf)) > 0).astype(int) == y)
-        assert drops[f] == pytest.approx(base - acc, abs=0.01)
+        assert drops[f] == pytest.approx(base - acc)
+
+
+def test_permutation_drop_matches_all_permutations():
+    rng = np.random.default_rng(4)
+    own, right = np.array([0, 1, 1, 2, 0, 2]), rng.integers(0, 2, (6, 4))  # right[i, r]: row i is correct in region r
+    accuracy = [np.mean([right[i, own[j]] for i, j in enumerate(order)]) for order in itertools.permutations(range(6))]
+    mean, deviation = explain.permutation_drop(np.bincount(own, minlength=4).astype(float), (right.T @ right).astype(float), 0.9)
+    assert (mean, deviation) == pytest.approx((0.9 - np.mean(accuracy), np.std(accuracy)))
+
+
+def test_text_inputs_have_an_importance(spark, small_dir):
+    rows = {r.feature: r for r in explain_jobs.permutation_importance(spark, small_dir, "v1.0").collect()}
+    assert set(rows) == set(presets.model_version("v1.0").inputs) and rows["class"].importance_mean == 0
 
 
 def test_classification_report_and_auc_hand_case(spark):

@@ -76,6 +76,11 @@ def test_one_hot_layout_and_unseen_category(spark):
     assert [i for i, _ in enc.kept("k")] == [0, 1, 2]
     two = encode.fit_one_hot(spark.createDataFrame([("Male",), ("Female",)], "g string"), ["g"])
     assert [c for _, c in two.kept("g")] == ["Male"]
+    layout = encode.one_hot_layout(spark.createDataFrame([("b", "x"), (None, "y"), ("B", "x"), ("b", "x")], "k string, g string"), ["k", "g"])
+    assert sorted(map(tuple, layout.collect()), key=lambda r: (r[0], r[2])) == [
+        ("g", "x", 0, False, "g (x)"), ("g", "y", 1, True, "g (y)"),
+        ("k", "B", 0, True, "k (B)"), ("k", "b", 1, True, "k (b)"), ("k", None, 2, True, "k (NULL)")]
+    assert encode.one_hot_layout(train_rows, []).count() == 0
     unseen = spark.createDataFrame([("Eco",), ("eco",)], "k string")
     with pytest.raises(Exception):
         unseen.select(*[c for _, c in enc.columns("k")]).collect()
