@@ -38,6 +38,8 @@ NOTICES = {
 
 NEIGHBOURS = 3
 """Diagonals at most so far apart are merged."""
+DRIFT = 0.25
+"""How far pairs may move from where most of them stand, as a share of the notice's length."""
 COVERAGE = 0.6
 """Share of a notice's word pairs that must be found."""
 
@@ -53,8 +55,12 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrase
     """One row per document: doc_id, n_words, and spans of (label, first, last, phrase, score).
 
     A span covers the words first .. last.  `phrase` tells an exact phrase from a notice, of
-    which at least a share of `coverage` was found; score is that share.  A null text has
-    no words.  Phrases and notices need two words at least.
+    which at least a share of `coverage` was found, in order and close together; score is that
+    share.  Phrases and notices need two words at least.
+
+    A null or empty text has no words and no spans.  Repeated rows count each time, an empty table
+    gives an empty result, and other columns are ignored, whatever their names.  Every word pair of a
+    text becomes a row of its own, so long texts need no more memory than their words.
     """
     spark = docs.sparkSession
     known = [(k, label, text.split(), k < len(phrases)) for k, (text, label) in
@@ -78,10 +84,16 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrase
     # An exact phrase has all its pairs on one diagonal; only notices are merged across diagonals.
     along = Window.partitionBy("row", "notice").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("phrase"), 0).otherwise(NEIGHBOURS)
-    merged = diagonals.withColumn("copy", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along)).groupBy(
+    copies = diagonals.withColumn("copy", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along)).groupBy(
         "row", "doc_id", "n_words", "notice", "copy").agg(
-        F.first("label").alias("label"), F.first("phrase").alias("phrase"), F.min("first").alias("first"), F.max("last").alias("last"),
-        (F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / (F.first("size") - 1)).alias("score"))
+        F.first("label").alias("label"), F.first("phrase").alias("phrase"), F.first("size").alias("size"),
+        F.max_by("diagonal", F.struct("votes", "diagonal")).alias("main"), F.collect_list(F.struct("diagonal", "first", "last", "found")).alias("parts"))
+    # Pairs far off the main diagonal stand in another order or with much text between them.
+    near = F.filter("parts", lambda p: F.abs(p["diagonal"] - F.col("main")) <= F.col("size") * DRIFT)
+    merged = copies.withColumn("parts", near).select(
+        "row", "doc_id", "n_words", "label", "phrase", F.array_min(F.transform("parts", lambda p: p["first"])).alias("first"),
+        F.array_max(F.transform("parts", lambda p: p["last"])).alias("last"),
+        (F.size(F.array_distinct(F.flatten(F.transform("parts", lambda p: p["found"])))) / (F.col("size") - 1)).alias("score"))
     span = F.when((F.col("phrase") & (F.col("score") == 1)) | (~F.col("phrase") & (F.col("score") >= coverage)),
                   F.struct("label", "first", "last", "phrase", "score"))
     return merged.groupBy("row", "doc_id", "n_words").agg(F.collect_list(span).alias("spans")).select(

@@ -1,8 +1,10 @@
 """Language model, toxicity, licenses, contamination, packing, token files and URL rules on small rows."""
 
+import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -10,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabinlens.llm import decontaminate, language_model, licenses, packing, token_files, toxicity, url_filter
+from cabinlens.llm import decontaminate, language_model, licenses, packing, queries, token_files, toxicity, url_filter
 
 
 def docs(spark, texts):
@@ -102,6 +104,46 @@ def test_license_phrases_and_notices(spark):
     assert [r.n_words for r in rows] == [7, len(changed.split()), 3, 0, 0, 1, 6, len(notice[:40].split())]
 
 
+def test_only_notices_in_order_and_close_together_count(spark):
+    words = licenses.NOTICES["bsd"].split()
+    pairs = [" ".join(words[k:k + 2]) for k in range(len(words) - 1)]
+    edited = " ".join(words[:8] + ["entirely"] + words[9:])
+    texts = [" x ".join(reversed(pairs)), " x y z ".join(pairs), "so " + edited, f"{licenses.NOTICES['bsd']} and again {edited}"]
+    rows = licenses.scan(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [[s.label for s in r.spans] for r in rows] == [[], [], ["bsd"], ["bsd", "bsd"]]
+    assert licenses.scan(docs(spark, texts).limit(0)).count() == 0
+
+
+def plain(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def test_license_and_contamination_reports_match_loops(spark, tmp_path):
+    rng = random.Random(8)
+    bits = ["MIT license", "the GNU general public license", "apache", "license", "cc by", "CC-BY", "é1", "a b c", "d", "mit"]
+    texts = [" ".join(rng.choices(bits, k=rng.randint(0, 25))) for _ in range(60)] + [None, "", "a b c"]
+    items = [" ".join(rng.choices(bits, k=n)) for n in (1, 2, 6, 9)] + ["", None]
+    docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    docs(spark, items).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    named = queries.license_labels(spark, str(tmp_path)).orderBy("doc_id").collect()
+    hit = queries.contamination(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for text, row, found in zip(texts, named, hit):
+        words = plain(text)
+        at = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(words)) if words[k:k + len(phrase.split())] == phrase.split()]
+        assert (row.n_words, row.n_base, row.base_labels) == (len(words), len(at), ",".join(sorted({label for _, label in at})))
+        assert (row.first_word, row.last_word) == ((min(at)[0], max(at)[0]) if at else (None, None))
+        covered, ids = set(), set()
+        for k, item in enumerate(map(plain, items)):
+            size = min(len(item), 10)
+            windows = {tuple(item[s:s + size]) for s in range(len(item) - size + 1)} if item else set()
+            places = [s for s in range(len(words) - size + 1) if tuple(words[s:s + size]) in windows]
+            covered |= {p for s in places for p in range(s, s + size)}
+            ids |= {str(k)} if places else set()
+        digest = hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest()
+        assert (found.n_words, found.n_hit, found.n_items, found.items_sha256, found.contaminated) == (
+            len(words), len(covered), len(ids), digest, bool(covered))
+
+
 def test_benchmark_passages(spark):
     words = [f"w{k}" for k in range(30)]
     item = " ".join(words[:12])
