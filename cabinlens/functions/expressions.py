@@ -89,3 +89,8 @@ def segment_mask(col: Column | str, op: str, value=None) -> Column:
     if op == "missing":
         return c.isNull() | F.coalesce(F.isnan(c.try_cast("double")), F.lit(False))
     raise ValueError(f"unknown segment operator {op!r}")
+
+
+def utc_day(moment: str) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinlens import presets
+from cabinlens.functions.expressions import utc_day
 from cabinlens.operators import evaluate, trees
+from cabinlens.operators.drift import drift
 from cabinlens.operators.responses import overlap
 from cabinlens.operators.train import score_with
-from cabinlens.plans.survey import version_rows
+from cabinlens.plans.survey import dated_features, version_rows
 from cabinlens.session import work_path
 from cabinlens.sources import stores
 from cabinlens.sources.tables import read_table
@@ -114,3 +116,20 @@ def test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         test = trees.score(version_rows(spark, data_dir, label, ("test",)), ensemble_of(spark, data_dir, label), [*mv.inputs, presets.TARGET])
         found.append(overlap(learned, test, mv.inputs, presets.TARGET).select(F.lit(label).alias("model_version"), "*"))
     return reduce(DataFrame.unionByName, found)
+
+
+PASSENGER_GROUPS = ["gender", "is_loyal_customer", "is_personal_travel", "class"]
+
+
+def error_slices(spark: SparkSession, data_dir: str, version: str = presets.DEFAULT_VERSION) -> DataFrame:
+    """Accuracy of a stored model on the test rows of every combination of passenger groups."""
+    rows = dated_features(spark, data_dir, version, ("test",), PASSENGER_GROUPS)
+    return evaluate.slices(trees.score(rows, ensemble_of(spark, data_dir, version), [*PASSENGER_GROUPS, presets.TARGET]), PASSENGER_GROUPS)
+
+
+def input_drift(spark: SparkSession, data_dir: str, version: str = presets.DEFAULT_VERSION) -> DataFrame:
+    """How far each model input of a month's test rows lies from the training rows."""
+    inputs = presets.model_version(version).inputs
+    month = F.trunc(utc_day("submitted_at"), "month").alias("month")
+    test = dated_features(spark, data_dir, version, ("test",), ["submitted_at"]).select(month, *inputs)
+    return drift(test, version_rows(spark, data_dir, version, ("train",)), "month", inputs)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from cabinlens import presets
 from cabinlens.operators import clean, rates
 from cabinlens.operators.responses import each_response_once
+from cabinlens.operators.validate import validate
 from cabinlens.session import work_path
 from cabinlens.sources.tables import RAW_SCHEMA, read_raw
 
@@ -121,3 +122,31 @@ def deduplicate_survey(spark: SparkSession, data_dir: str, out_dir: str | None =
         once.write.mode("overwrite").parquet(os.path.join(out_dir, f"split={split}"))
     schema = T.StructType([T.StructField("split", T.StringType()), *RAW_SCHEMA, T.StructField("arrivals", T.LongType())])
     return spark.read.schema(schema).parquet(out_dir).select(*schema.fieldNames())
+
+
+def validate_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every raw response with its spelling variants resolved, and what makes it unusable.
+
+    Usable responses are written to ``accepted``, with all raw columns, and the others as they
+    came to ``quarantine``, with their problems.  Both have a table per split, which replaces an earlier one.
+    """
+    out_dir = out_dir or work_path(spark, "validated")
+    ranges = dict.fromkeys(presets.RAW_RENAMES, presets.RATING_RANGE)
+    found = []
+    for split in presets.SPLITS:
+        raw = read_raw(spark, data_dir, (split,)).drop("split")
+        checked = validate(raw, presets.KNOWN_VALUES, ranges)
+        checked.where("problems = ''").drop("problems").write.mode("overwrite").parquet(os.path.join(out_dir, "accepted", f"split={split}"))
+        as_read = raw.withColumn("_raw", F.struct("*"))
+        rejected = validate(as_read, presets.KNOWN_VALUES, ranges).where("problems <> ''").select("_raw.*", "problems")
+        rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"split={split}"))
+        found.append(checked.select(F.lit(split).alias("split"), "id", *presets.KNOWN_VALUES, "submitted_at", "loaded_at", "problems"))
+    return found[0].union(found[1])
+
+
+def dated_features(spark: SparkSession, data_dir: str, version: str, splits=presets.SPLITS, keep=("submitted_at", "loaded_at")) -> DataFrame:
+    """version_rows() with further columns of the raw or cleaned survey."""
+    raw = read_raw(spark, data_dir, splits)
+    survey = clean.clean_survey(raw, [c for c in keep if c in raw.columns and c not in presets.CLEANED_COLS])
+    table = presets.model_version(version).table_version
+    return clean.feature_table(survey, table, [c for c in keep if c not in presets.FEATURE_TABLES[table].columns])

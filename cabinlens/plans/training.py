@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from cabinlens import presets
+from cabinlens.functions.expressions import utc_day
 from cabinlens.operators import boosting, evaluate, sampling, train, trees
 from cabinlens.operators.encode import fit_encoder, fit_scaler, mark_unknown, one_hot_layout
-from cabinlens.plans.survey import version_rows
+from cabinlens.plans.survey import dated_features, version_rows
 from cabinlens.session import work_path
 from cabinlens.sources import stores
 from cabinlens.sources.tables import MODEL_NODES_SCHEMA, read_table
@@ -315,3 +316,26 @@ def input_ablation(spark: SparkSession, data_dir: str, version: str = "v2.1") ->
     auc = {r.dropped_input: r.auc for r in evaluate.roc_auc(reduce(DataFrame.unionByName, scored), "dropped_input").collect()}
     return spark.createDataFrame([(d, len(mv.inputs) - (d != "none"), auc[d], auc["none"] - auc[d]) for d in dropped],
                                  "dropped_input string, inputs bigint, auc double, auc_loss double")
+
+
+def backtest_by_quarter(spark: SparkSession, data_dir: str, version: str = presets.DEFAULT_VERSION) -> DataFrame:
+    """Per quarter, a model that learned only from what had landed before it, scored on the responses submitted in it."""
+    mv = presets.model_version(version)
+    params = current_params(spark, data_dir, mv.label)
+    learned, test = (dated_features(spark, data_dir, mv.label, (s,)) for s in ("train", "test"))
+    test = test.withColumn("quarter_start", F.trunc(utc_day("submitted_at"), "quarter"))
+    first = learned.agg(F.min(utc_day("loaded_at")).alias("day")).first()["day"]
+    quarters = sorted(r[0] for r in test.select("quarter_start").distinct().collect() if first and first < r[0])
+
+    def one(start: dt.date) -> DataFrame:
+        before = learned.where(utc_day("loaded_at") < F.lit(start))
+        model = train.fit_counted(before, mv.label, params)
+        known = mark_unknown(test.where(F.col("quarter_start") == F.lit(start)), before, mv.categorical_inputs).where("not unknown")
+        report = evaluate.full_report(train.score_with(model, known, ["quarter_start", presets.TARGET]), "quarter_start")
+        shares = known.groupBy("quarter_start").agg(F.avg(presets.TARGET).alias("satisfied_share"))
+        return report.join(shares, "quarter_start").select("quarter_start", F.lit(before.count()).alias("train_rows"), F.col("support").alias("test_rows"),
+                                                           "satisfied_share", "accuracy", "auc")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = [r for df in pool.map(lambda q: one(q).collect(), quarters) for r in df]
+    return spark.createDataFrame(found, "quarter_start date, train_rows long, test_rows long, satisfied_share double, accuracy double, auc double")

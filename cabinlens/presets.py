@@ -38,6 +38,15 @@ SATISFIED_VALUE = "satisfied"
 BUSINESS_CLASS_VALUE = "Business"
 BUSINESS_TRAVEL_VALUE = "Business Travel"
 
+KNOWN_VALUES = {
+    "customer_type": [LOYAL_VALUE, "Occasional Customer"],
+    "type_of_travel": [BUSINESS_TRAVEL_VALUE, PERSONAL_VALUE],
+    "travel_class": [BUSINESS_CLASS_VALUE, "Eco", "Eco Plus"],
+    "satisfaction": [SATISFIED_VALUE, "not satisfied"],
+}
+"""What the raw text columns may say; other spellings of these values are read as them."""
+RATING_RANGE = (0, 5)
+
 NUMERIC_COLS = ["age", "flight_distance", "departure_delay", "arrival_delay"]
 CATEGORICAL_COLS = ["gender", "is_loyal_customer", "is_personal_travel", "class"]
 RATED_COLS = list(RAW_RENAMES.values())

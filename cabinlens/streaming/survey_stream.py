@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinlens import presets
+from cabinlens.functions.expressions import utc_day
 from cabinlens.operators import trees
 from cabinlens.operators.clean import clean_survey, feature_table
 from cabinlens.plans.models import ensemble_of
@@ -90,8 +91,7 @@ def monitor_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str
     raw = landing_stream(spark, landing, "test", None, file_glob, batch_bytes)
     table = feature_table(clean_survey(raw, ["submitted_at"]), presets.model_version(version).table_version, ["submitted_at"])
     scored = trees.score(table, ensemble, ["submitted_at", presets.TARGET])
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("submitted_at") / 86_400).cast("int"))  # in UTC
-    sums = scored.groupBy(day.alias("day")).agg(
+    sums = scored.groupBy(utc_day("submitted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(presets.TARGET).alias("satisfied"), F.sum("prediction").alias("predicted"),
         F.count_if(F.col(presets.TARGET) == F.col("prediction")).alias("right"))
 
