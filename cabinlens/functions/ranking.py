@@ -6,7 +6,7 @@ ordered buckets by approximate quantiles of the order key; each bucket is totall
 running sum runs inside each bucket in parallel.
 
 Row positions (0-based rank of each row in an order) also split hot keys: rows of
-one key are spread over ``salt`` sub-groups before numbering, so a key that holds a
+one key are spread over ``salt`` sub-groups by a hash before numbering, so a key that holds a
 third of the table does not land in one task.
 """
 
@@ -16,7 +16,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 DEFAULT_BUCKETS = 64
 DEFAULT_SALT = 1024
@@ -58,8 +57,6 @@ def prefix_sums(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str
     """
     order_cols, sum_cols, group_cols = list(order_cols), list(sum_cols), list(group_cols)
     lead = order_cols[0]
-    # The aggregated input is read twice (bucket boundaries, then sums): keep it.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     bounds = quantile_boundaries(df, lead, buckets)
     with_bucket = df.withColumn("_bucket", bucket_index(F.col(lead), bounds))
     totals = with_bucket.groupBy(*group_cols, "_bucket").agg(
@@ -85,18 +82,16 @@ def row_positions(df: DataFrame, order_col: str, group_cols: Sequence[str] = (),
 
     Rows with equal ``order_col`` get consecutive positions in an arbitrary order
     (``tiebreak`` first, when given).  Rows of one key are spread over up to ``salt``
-    sub-groups by a seeded random draw, so even a key holding a third of the rows is
+    sub-groups by a seeded hash, so even a key holding a third of the rows is
     numbered by many tasks.  Steps: count rows per (group, key, sub-group), prefix
     sums over those counts, join the offsets back, number rows within each sub-group.
 
-    The salted rows are persisted so that the counting pass and the numbering pass see
-    the same sub-group of every row even when the input's row order is not
-    reproducible (for example after a round-robin repartition).
+    A row's sub-group follows from its values, so the counting pass and the numbering pass
+    agree on it however often a partition is computed.
     """
     group_cols = list(group_cols)
     tb = tiebreak if tiebreak is not None else F.lit(0)
-    salted = df.withColumns({"_sub": F.floor(F.rand(seed) * salt).cast("int"), "_tb": tb}) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    salted = df.withColumns({"_sub": F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(salt)).cast("int"), "_tb": tb})
     keys = [*group_cols, order_col, "_sub"]
     counts = salted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     offsets = prefix_sums(counts, [order_col, "_sub"], ["_n"], group_cols, buckets)
