@@ -228,7 +228,8 @@ def shap_values(rows: DataFrame, ensemble: Ensemble, inputs: Sequence[str], back
 
     narrow = rows.select("row_id", "id", *inputs, *[e for e in extra if e not in inputs])
     # A table may be stored as a few large row groups, each of which one task reads.
-    return narrow.repartition("row_id").mapInPandas(explain, schema)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return narrow.repartition(tasks, "row_id").mapInPandas(explain, schema)
 
 
 # ----------------------------------------------------------------------------- regions
