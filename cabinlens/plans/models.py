@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cabinlens import presets
 from cabinlens.functions.expressions import utc_day
 from cabinlens.operators import evaluate, trees
+from cabinlens.operators.calibrate import check_steps, fit_steps
 from cabinlens.operators.drift import drift
 from cabinlens.operators.responses import overlap
 from cabinlens.operators.train import score_with
@@ -133,3 +134,20 @@ def input_drift(spark: SparkSession, data_dir: str, version: str = presets.DEFAU
     month = F.trunc(utc_day("submitted_at"), "month").alias("month")
     test = dated_features(spark, data_dir, version, ("test",), ["submitted_at"]).select(month, *inputs)
     return drift(test, version_rows(spark, data_dir, version, ("train",)), "month", inputs)
+
+
+def calibrate_model(spark: SparkSession, data_dir: str, version: str = presets.DEFAULT_VERSION, store_root: str | None = None) -> DataFrame:
+    """Correct a stored model's probabilities to the satisfied share of training rows, and check this on the test split.
+
+    The correction is kept in the store per model version and replaces an earlier one.
+    """
+    store_root = store_root or work_path(spark, "store")
+    label = presets.model_version(version).label
+    counts = scored_rows(spark, data_dir, version).groupBy("split", "probability").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(presets.TARGET) == 1).alias("positive")).persist()
+    try:
+        steps = fit_steps(counts.where("split = 'train'"))
+        stores.save_calibration(check_steps(steps, counts.where("split = 'test'")), store_root, label)
+    finally:
+        counts.unpersist()
+    return stores.load_calibration(spark, store_root, label)
