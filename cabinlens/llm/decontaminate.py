@@ -124,6 +124,9 @@ def _search(index: DataFrame, items: list[tuple[int, bytes]], window: int, slop:
 
 def look_up(tables, starts, words, firsts, places, slop) -> dict[int, list[dict]]:
     """Spans of one segment by the number of their document."""
+    # Documents are moved apart, so that no word of a neighbour is near enough for a match.
+    places = places + slop * (np.searchsorted(starts, places, "right") - 1)
+    starts = starts + slop * np.arange(len(starts))
     hits: dict[tuple[int, int, bool], list[tuple[int, int]]] = {}
     for ids, phrases in tables:
         size = phrases.shape[1]
@@ -143,7 +146,7 @@ def look_up(tables, starts, words, firsts, places, slop) -> dict[int, list[dict]
                 if not len(begin):
                     break
             doc = np.searchsorted(starts, begin + rarest, "right") - 1
-            low, high = starts[doc], starts[doc + 1]
+            low, high = starts[doc], starts[doc + 1] - slop
             inside = (begin >= low) & (begin + size <= high)
             for d, b, m, ok in zip(doc.tolist(), (begin - low).tolist(), moved.tolist(), inside.tolist()):
                 if ok:

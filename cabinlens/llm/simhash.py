@@ -2,13 +2,14 @@
 
 A fingerprint is a path in a binary trie.  The join walks pairs of trie nodes from the
 root, adds up the bits in which the two paths differ, and gives up a pair as soon as the
-sum exceeds the allowed distance.
+sum exceeds the allowed distance.  Many fingerprints are first grouped by bits in which near ones
+agree, and every group has a trie of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, count
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ SHINGLE = 4
 """Words in a shingle."""
 MAX_BITS = 4
 """Fingerprints that differ in at most so many bits are linked."""
-BLOCK = 16_384
-"""Fingerprints in one block of the trie, on average; a task joins two blocks at a time."""
+BLOCK = 2048
+"""Fingerprints in one trie, on average."""
 FRONTIER = 1 << 20
 """Node pairs that are expanded at once, which bounds a task's memory."""
 
@@ -93,25 +94,28 @@ def links(marks: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> Dat
 
     Fingerprints that many links connect get just enough of them to stay connected.
 
-    The trie is cut at a depth that leaves `block` fingerprints to a subtree on average;
-    larger subtrees are cut into several blocks.  Each pair of blocks whose prefixes are
-    within the distance is one unit of work.
+    The 64 bits are cut into `max_bits` chunks and some more.  However the differing bits fall,
+    so many chunks as were added stay equal.  So two near fingerprints meet in a group that has
+    some choice of chunks in common, and each group joins a trie of its own.  The chunks' common
+    bits are as many as leave `block` fingerprints to a group on average.  A larger group is cut
+    into pieces, and each two of them are joined.
     """
     total = marks.count()
-    depth = max(0, min(16, (total // block).bit_length()))
-    prefix = F.shiftrightunsigned("mark", 64 - depth) if depth else F.lit(0).cast("long")
-    parts = marks.select("mark", prefix.alias("prefix"))
-    sizes = parts.groupBy("prefix").agg(F.ceil(F.count("*") / block).alias("pieces"))
-    blocks = (parts.join(F.broadcast(sizes), "prefix")  # at most 2**16 rows
-              .withColumn("piece", F.pmod(F.xxhash64("mark"), F.col("pieces")))
-              .groupBy("prefix", "piece").agg(F.collect_list("mark").alias("marks")))
-    masks = [sum(1 << k for k in bits) for n in range(max_bits + 1) for bits in combinations(range(depth), n)]
-    near = F.explode(F.lit(masks).cast("array<long>"))
-    left = blocks.select(F.col("prefix").alias("p"), F.col("piece").alias("i"), F.col("marks").alias("left"), near.alias("mask"))
-    pairs = left.withColumn("q", F.col("p").bitwiseXOR(F.col("mask"))).where("p <= q").join(
-        blocks.select(F.col("prefix").alias("q"), F.col("piece").alias("j"), F.col("marks").alias("right")), "q"
-    ).where("p < q or i <= j")
-    tasks = max(8, total // block * 4, int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    common = (total // block).bit_length()
+    equal = next(n for n in count() if n * (64 // max(1, max_bits + n)) >= common)
+    chunk = 64 // max(1, max_bits + equal)
+    width = -(-common // max(1, equal))
+    masks = [sum(((1 << width) - 1) << (chunk * c) for c in chosen) for chosen in combinations(range(max_bits + equal), equal)]
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    members = marks.select("mark", F.explode(F.lit(signed).cast("array<long>")).alias("mask")).withColumn("bits", F.col("mark").bitwiseAND(F.col("mask")))
+    large = members.groupBy("mask", "bits").agg(F.ceil(F.count("*") / (2 * block)).alias("pieces")).where("pieces > 1")
+    pieces = F.coalesce("pieces", F.lit(1))
+    placed = members.join(large, ["mask", "bits"], "left").select(
+        "mark", "mask", "bits", F.pmod(F.xxhash64("mark"), pieces).alias("i"), F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)).alias("j"))
+    tasks = max(int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions")), total * len(masks) // (256 * block))
+    pairs = placed.withColumns({"one": F.least("i", "j"), "other": F.greatest("i", "j")}).repartition(tasks, "mask", "bits", "one", "other").groupBy(
+        "mask", "bits", "one", "other").agg(F.collect_list(F.when(F.col("i") <= F.col("j"), F.col("mark"))).alias("left"),
+                                            F.collect_list(F.when(F.col("i") > F.col("j"), F.col("mark"))).alias("right"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,8 +124,8 @@ def links(marks: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> Dat
                 u, v = join_tries(a, None if batch.column(2)[k].as_py() else b, max_bits)
                 yield pa.RecordBatch.from_arrays([pa.array(u.view(np.int64)), pa.array(v.view(np.int64))], ["a", "b"])
 
-    same = (F.col("p") == F.col("q")) & (F.col("i") == F.col("j"))
-    return pairs.select("left", "right", same.alias("same")).repartition(tasks).mapInArrow(join, "a long, b long")
+    return pairs.where(F.size("left") + F.size("right") > 1).select(
+        "left", "right", (F.col("one") == F.col("other")).alias("same")).mapInArrow(join, "a long, b long")
 
 
 def _trie(marks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -80,6 +80,19 @@ def test_near_duplicates_over_several_blocks(spark):
     assert sum(r.kept for r in rows) == len(set(expected)) < len(texts)
 
 
+@pytest.mark.parametrize("max_bits,block,spread", [(4, 2, 64), (8, 2, 64), (3, 20, 14), (0, 5, 64), (4, 10_000, 64)])
+def test_links_within_groups(spark, max_bits, block, spread):
+    rng = np.random.default_rng(4)
+    marks = rng.integers(0, 2**spread, 100, dtype=np.uint64)
+    for _ in range(max_bits + 1):  # up to max_bits + 1 changed bits
+        marks = np.append(marks, marks[-100:] ^ (np.uint64(1) << rng.integers(0, spread, 100).astype(np.uint64)))
+    marks = np.unique(marks)
+    table = spark.createDataFrame([(int(m),) for m in marks.view(np.int64)], "mark long")
+    found = np.array([tuple(r) for r in simhash.links(table, max_bits, block).collect()], np.int64).reshape(-1, 2).view(np.uint64)
+    near = np.argwhere(np.bitwise_count(marks[:, None] ^ marks[None, :]) <= max_bits).tolist()
+    assert roots(len(marks), np.searchsorted(marks, found).tolist()) == roots(len(marks), near)
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     edges = [(k, k + 1) for k in range(100, 160)] + [(0, k) for k in range(1, 50)] + [(200, 200)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), Workspace(spark, "test"))

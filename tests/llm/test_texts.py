@@ -155,6 +155,14 @@ def test_benchmark_passages(spark):
         [(5, 1, 12, True)], [], [(5, 0, 9, False)], [(6, 1, 2, True)], [], []]
 
 
+def test_moved_words_are_not_taken_from_the_next_document(spark):
+    item = spark.createDataFrame([(1, "one two three four five")], "item_id long, text string")
+    texts = ["one two three four six", "five one two", "", "three one two three four zero five"]
+    rows = decontaminate.find_passages(docs(spark, texts).coalesce(1), item).orderBy("doc_id").collect()
+    assert [[(s["first"], s["last"], s.exact) for s in r.spans] for r in rows] == [[], [], [], [(1, 5, False)]]
+    assert [r.n_words for r in rows] == [5, 3, 0, 7]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_best_fit_equals_placing_one_piece_at_a_time(seed):
     rng = np.random.default_rng(seed)
