@@ -1,7 +1,7 @@
 """Clean, count and score survey responses continuously as they land.
 
-All jobs read landing Parquet files with Structured Streaming, file by file in
-arrival order, and keep their progress in a checkpoint folder:
+All jobs read landing Parquet files with Structured Streaming, in arrival order and
+about a gigabyte at a time, and keep their progress in a checkpoint folder:
 
 * ``clean_stream`` appends each response's cleaned row to a Parquet table through
   the file sink, whose commit log makes every micro-batch exactly-once: after any
@@ -34,7 +34,7 @@ from cabinlens.sources.tables import RAW_SCHEMA
 
 
 def landing_stream(spark: SparkSession, landing: str, split: str = "train",
-                   files_per_batch: int | None = 1, file_glob: str | None = None, batch_bytes: int = 1 << 30) -> DataFrame:
+                   files_per_batch: int | None = None, file_glob: str | None = None, batch_bytes: int = 1 << 30) -> DataFrame:
     """Raw responses landing in folder ``landing`` (only files and folders of part files
     whose name matches ``file_glob`` when given), tagged with ``split``.  A batch takes
     ``files_per_batch`` files, or without that about ``batch_bytes`` of them."""
@@ -53,7 +53,7 @@ def _paths(spark: SparkSession, job: str, landing: str) -> tuple[str, str]:
 
 
 def clean_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                 split: str = "train", files_per_batch: int = 1, available_now: bool = True,
+                 split: str = "train", files_per_batch: int | None = None, available_now: bool = True,
                  file_glob: str | None = None):
     """Start the cleaning stream into a Parquet table; returns the streaming query."""
     cleaned = clean_survey(landing_stream(spark, landing, split, files_per_batch, file_glob))
@@ -65,7 +65,7 @@ def clean_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
 
 
 def class_balance_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                         files_per_batch: int = 1, available_now: bool = True,
+                         files_per_batch: int | None = None, available_now: bool = True,
                          file_glob: str | None = None):
     """Start the running label counts stream; each batch rewrites the counts table."""
     cleaned = clean_survey(landing_stream(spark, landing, "train", files_per_batch, file_glob))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cabinlens.operators import encode, sampling, train, trees
 from cabinlens.plans import survey
 from cabinlens.sources import stores
+from cabinlens.sources.tables import read_table
 from cabinlens.streaming import survey_stream
 
 
@@ -147,6 +148,15 @@ def test_clean_stream_survives_restart(spark, small_dir, tmp_path):
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
 
 
+def test_streams_take_many_files_in_one_batch(spark, small_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    read_table(spark, small_dir, "train_raw").repartition(6).write.parquet(landing)
+    for name, start in (("clean", survey_stream.clean_stream), ("balance", survey_stream.class_balance_stream)):
+        progress = tmp_path / name
+        start(spark, landing, str(tmp_path / f"{name}-table"), str(progress), file_glob="part-*.parquet").awaitTermination()
+        assert [f.name for f in (progress / "commits").iterdir() if f.name.isdigit()] == ["0"]
+
+
 def test_class_balance_stream_counts(spark, small_dir, tmp_path):
     sink, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
     for _ in range(2):
