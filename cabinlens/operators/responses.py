@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+ROWS_PER_TASK = 500_000
 
 
 def each_response_once(rows: DataFrame, landed: str = "loaded_at", arrivals: str = "arrivals") -> DataFrame:
@@ -13,10 +16,16 @@ def each_response_once(rows: DataFrame, landed: str = "loaded_at", arrivals: str
 
     NULLs are equal and text is compared exactly. The earliest landing stays, and
     ``arrivals`` counts the rows. A count from an earlier pass is no part of a response.
+
+    Most responses land once, so rows are brought together before they are grouped, in tasks of
+    about ``ROWS_PER_TASK`` rows, however large the files are that they come from.
     """
     columns = [c for c in rows.columns if c != arrivals]
     answers = [c for c in columns if c != landed]
-    found = rows.groupBy(*answers).agg(F.min(landed).alias(landed), F.count(F.lit(1)).alias(arrivals))
+    exact = [c for c in answers if not isinstance(rows.schema[c].dataType, T.FractionalType)]  # 0.0 and -0.0 are equal
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // ROWS_PER_TASK)
+    together = rows.repartition(tasks, *exact) if exact else rows
+    found = together.groupBy(*answers).agg(F.min(landed).alias(landed), F.count(F.lit(1)).alias(arrivals))
     return found.select(*columns, arrivals)
 
 

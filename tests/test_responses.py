@@ -98,3 +98,11 @@ def test_monitored_days_do_not_depend_on_files_order_or_restarts(spark, small_di
     scored["right"] = scored.satisfied == scored.prediction
     expected = scored.groupby("day").agg(rows=("right", "size"), s=("satisfied", "mean"), p=("prediction", "mean"), a=("right", "mean"))
     assert {d: pytest.approx(tuple(r)) for d, r in zip(expected.index, expected.itertuples(index=False))} == found
+
+
+def test_responses_are_grouped_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(responses, "ROWS_PER_TASK", 10)
+    rows = spark.range(300).selectExpr("id % 150 as id", "if(id < 150, 0D, -0D) as delay", "timestamp_seconds(id) as loaded_at")
+    once = responses.each_response_once(rows)
+    assert once.rdd.getNumPartitions() == 30
+    assert {(r.id, r.delay, r.arrivals) for r in once.collect()} == {(k, 0.0, 2) for k in range(150)}
