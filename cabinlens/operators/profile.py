@@ -10,6 +10,7 @@ such as the anonymous id 0, collapses on the map side instead of skewing a task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,8 +137,8 @@ def raw_quality_report(df: DataFrame, group: str = "split",
     """Per group and column: type, rows, non-NULL, NULL, non-whole numbers, exact distinct values.
 
     ``fractional`` counts numeric values with a non-zero remainder modulo 1 and is
-    NULL for other types; NaN counts as missing.  Two passes: one wide aggregation
-    for the counts, one unpivot + two-level aggregation for the distinct values.
+    NULL for other types; NaN counts as missing.  One wide aggregation gives the counts,
+    and a two-level aggregation per column the distinct values.
     """
     names = _profile_cols(df, group, cols)
     numeric = {n for n in names if isinstance(df.schema[n].dataType, _NUMERIC)}
@@ -161,12 +162,9 @@ def raw_quality_report(df: DataFrame, group: str = "split",
     ])).alias("kv")
     counts = wide.select(group, "n_rows", stacked).select(group, "n_rows", "kv.*")
 
-    values = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), _value_key(df, c).alias("value")) for c in names
-    ])).alias("kv")
-    distinct = (df.select(group, values).select(group, "kv.*")
-                .where(F.col("value").isNotNull())
-                .groupBy(group, "column", "value").agg(F.count(F.lit(1)).alias("_n"))
+    # Every column is read by tasks of its own, which hold the distinct values of that column only.
+    values = reduce(DataFrame.unionByName, [df.select(group, F.lit(c).alias("column"), _value_key(df, c).alias("value")) for c in names])
+    distinct = (values.where(F.col("value").isNotNull()).distinct()
                 .groupBy(group, "column").agg(F.count(F.lit(1)).alias("distinct")))
 
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}

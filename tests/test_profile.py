@@ -10,6 +10,7 @@ from cabinlens.functions.quantiles import exact_quantiles
 from cabinlens.functions.ranking import prefix_sums, row_positions
 from cabinlens.operators import association, histograms, profile, rates
 from cabinlens.plans import models, profiling, reference_sql
+from cabinlens.sources.tables import read_raw
 from conftest import assert_frames_match, duckdb_query
 
 
@@ -182,3 +183,9 @@ def test_pearson_pairs_match_numpy(spark, small_dir):
         for i in range(len(numeric)):
             for j in range(i + 1, len(numeric)):
                 assert got[(split, numeric[i], numeric[j])] == pytest.approx(corr[i, j], abs=1e-9)
+
+
+def test_distinct_values_are_counted_by_tasks_of_one_column(spark, small_dir, capsys):
+    raw = read_raw(spark, small_dir, ("train",))
+    profile.raw_quality_report(raw).explain()
+    assert capsys.readouterr().out.count("FileScan parquet") >= len(raw.columns) - 1
