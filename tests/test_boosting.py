@@ -100,3 +100,15 @@ def test_tuned_parameters_reach_training(spark, small_dir, tmp_path):
     assert best.cv_auc == max(t.cv_auc for t in trials) and best.trials == 2
     model = training.train_job(spark, small_dir, store_root=store, tuned=True)
     assert 0 < model.select("tree_id").distinct().count() <= best.n_estimators
+
+
+def test_large_parts_are_added_up_per_combination_of_values():
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.integers(0, 6, (20_000, 8)), rng.normal(size=20_000)]).astype(float)
+    x[rng.random(x.shape) < 0.01] = np.nan
+    stats = rng.random((3, len(x)))
+    bins = boosting.Bins(x, np.ones(len(x), bool))
+    assert len(bins.joint) < x.shape[1]
+    at = np.flatnonzero(rng.random(len(x)) < 0.9)
+    expected = [[np.bincount(codes[at], s[at], bins.width) for codes in bins.codes] for s in stats]
+    assert np.allclose(bins.sums(at, stats), expected)
