@@ -18,16 +18,18 @@ from cabinlens.functions.ranking import prefix_sums
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = ()) -> DataFrame:
+                    group_cols: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Per group, the array ``q`` of quantiles of the non-NULL values of ``col``.
 
+    ``weight`` names a column that says how many rows each row stands for.
+
     For n values sorted ascending, quantile p sits at position h = (n - 1) p and is
     x[floor h] + (h - floor h) (x[floor h + 1] - x[floor h]).
     """
     spark = df.sparkSession
     group_cols = list(group_cols)
-    values = df.where(F.col(col).isNotNull()).select(*group_cols, F.col(col).cast("double").alias("v"))
-    counts = values.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("c"))
+    values = df.where(F.col(col).isNotNull()).select(*group_cols, F.col(col).cast("double").alias("v"), (F.col(weight) if weight else F.lit(1)).alias("_weight"))
+    counts = values.groupBy(*group_cols, "v").agg(F.sum("_weight").alias("c"))
     cum = prefix_sums(counts, ["v"], ["c"], group_cols)
     sizes = counts.groupBy(*group_cols).agg(F.sum("c").alias("n"))
 

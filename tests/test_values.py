@@ -155,3 +155,12 @@ def test_experiment_reports_the_refitted_model(spark, small_dir, tmp_path):
     assert values(plain["Test"]) == pytest.approx(report(train.score_with(model, test, ["satisfied"]).toPandas()))
     matrix = spark.read.parquet(str(tmp_path / "v3.0" / "plain" / "confusion_matrix")).where("variant = 'Test'")
     assert matrix.agg(F.sum("rows")).first()[0] == test.count()
+
+
+def test_equal_rows_are_explained_once(spark, small_dir):
+    rows = explain.explained_rows(spark, small_dir, "v3.0").limit(50).localCheckpoint()
+    rows = rows.union(rows).union(rows)
+    mv, ensemble = presets.model_version("v3.0"), explain.ensemble_of(spark, small_dir, "v3.0")
+    shap = explain.counted_attributions(explain.count_inputs(rows, mv.inputs), ensemble, mv.inputs, explain.background_rows(rows)).toPandas()
+    assert len(shap) == rows.select(*mv.inputs).distinct().count() * len(mv.inputs)
+    assert shap.n_rows.sum() == 150 * len(mv.inputs)
