@@ -2,11 +2,11 @@
 
 The number of scans does not grow with the number of column pairs:
 
-* one covariance matrix per group (Spark ML ``Correlation``) gives every Pearson r;
-* one unpivot of the nominal columns, aggregated per (column, level), gives every
+* one matrix of centred products per group gives every Pearson r;
+* sums per combination of nominal levels, unpivoted per (column, level), give every
   group mean for the correlation ratio;
-* one unpivot of the nominal pairs, aggregated per cell, gives every contingency
-  table for Cramér's V.
+* counts per combination of nominal levels, unpivoted per cell of a pair, give every
+  contingency table for Cramér's V.
 
 Everything after those three aggregations works on tables whose size is bounded
 by the number of levels, never by the number of rows.  Cramér's V needs no cross
@@ -18,11 +18,11 @@ are completed explicitly).
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,22 +37,31 @@ def _filled(df: DataFrame, col: str, as_text: bool) -> Column:
 def pearson_pairs(df: DataFrame, numeric: Sequence[str], group: str = "split") -> DataFrame:
     """(group, column_a, column_b, value) Pearson r for every pair of ``numeric``, in order.
 
-    Per group, Spark ML's ``Correlation`` builds the centred covariance matrix with a
-    tree aggregation of dense BLAS updates (one p x p matrix per task), instead of one
-    SQL aggregate per pair.  Only the p x p matrix reaches the driver.  A zero
-    variance scores 0.
+    The rows are centred on their group's means, and every task adds up their products as
+    one p x p matrix per group, instead of one SQL aggregate per pair.  Only sums of these
+    matrices reach the driver.  A zero variance scores 0.
     """
     spark = df.sparkSession
     names = [f"_x{i}" for i in range(len(numeric))]
-    filled = df.select(group, *[_filled(df, c, False).alias(n) for c, n in zip(numeric, names)])
-    vectors = VectorAssembler(inputCols=names, outputCol="_v").transform(filled).select(group, "_v")
-    groups = [r[0] for r in filled.select(group).distinct().collect()]
+    filled = df.select(F.col(group).alias("_group"), *[_filled(df, c, False).alias(n) for c, n in zip(numeric, names)])
+    means = {r[0]: np.array(r[1:]) for r in filled.groupBy("_group").agg(*[F.avg(n) for n in names]).collect()}
+
+    def products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for frame in frames:
+            for g, part in frame.groupby("_group"):
+                x = part[names].to_numpy() - means[g]
+                sums[g] = sums.get(g, 0) + x.T @ x
+        yield pd.DataFrame([(g, i, j, m[i, j]) for g, m in sums.items() for i in range(len(names)) for j in range(i, len(names))],
+                           columns=["g", "i", "j", "total"])
+
+    found = filled.mapInPandas(products, "g string, i int, j int, total double").groupBy("g", "i", "j").agg(F.sum("total"))
+    total = {(g, i, j): v for g, i, j, v in found.collect()}
     rows = []
-    for g in groups:
-        matrix = Correlation.corr(vectors.where(F.col(group) == F.lit(g)), "_v", "pearson").first()[0]
-        m = matrix.toArray()
+    for g in means:
         for i, j in combinations(range(len(numeric)), 2):
-            v = float(m[i, j])
+            scale = math.sqrt(total[g, i, i]) * math.sqrt(total[g, j, j])
+            v = total[g, i, j] / scale if scale else 0.0
             rows.append((g, numeric[i], numeric[j], 0.0 if math.isnan(v) else v))
     schema = f"{group} string, column_a string, column_b string, value double"
     return spark.createDataFrame(rows, schema)
@@ -66,12 +75,14 @@ def correlation_ratio_pairs(df: DataFrame, nominal: Sequence[str], numeric: Sequ
     squares scores 0.
     """
     xs = [_filled(df, c, False).alias(f"_x{i}") for i, c in enumerate(numeric)]
+    # Rows are added up per combination of levels first, so that only the sums are unpivoted.
+    sums = df.select(group, *nominal, *xs).groupBy(group, *nominal).agg(
+        F.count(F.lit(1)).alias("_ng"), *[F.sum(f"_x{i}").alias(f"_s{i}") for i in range(len(numeric))])
     levels = F.explode(F.array(*[
         F.struct(F.lit(c).alias("nominal"), _filled(df, c, True).alias("level")) for c in nominal
     ])).alias("lv")
-    rows = df.select(group, *xs, levels).select(group, "lv.*", *[f"_x{i}" for i in range(len(numeric))])
-    per_level = rows.groupBy(group, "nominal", "level").agg(
-        F.count(F.lit(1)).alias("_ng"), *[F.avg(f"_x{i}").alias(f"_m{i}") for i in range(len(numeric))])
+    per_level = sums.select("*", levels).groupBy(group, "lv.nominal", "lv.level").agg(
+        F.sum("_ng").alias("_ng"), *[(F.sum(f"_s{i}") / F.sum("_ng")).alias(f"_m{i}") for i in range(len(numeric))])
     overall = df.select(group, *xs).groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.avg(f"_x{i}").alias(f"_mean{i}") for i in range(len(numeric))],
@@ -95,14 +106,19 @@ def correlation_ratio_pairs(df: DataFrame, nominal: Sequence[str], numeric: Sequ
 
 def contingency_counts(df: DataFrame, pairs: Sequence[tuple[str, str]],
                        group: str = "split") -> DataFrame:
-    """(group, column_a, column_b, a, b, o) cell counts of every pair, from one scan."""
+    """(group, column_a, column_b, a, b, o) cell counts of every pair, from one scan.
+
+    Rows are counted per combination of all columns first, and only these counts are unpivoted.
+    """
+    columns = list(dict.fromkeys(c for pair in pairs for c in pair))
+    counts = df.groupBy(group, *columns).agg(F.count(F.lit(1)).alias("_rows"))
     cells = F.explode(F.array(*[
         F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                  _filled(df, a, True).alias("a"), _filled(df, b, True).alias("b"))
         for a, b in pairs
     ])).alias("cell")
-    return (df.select(group, cells).select(group, "cell.*")
-            .groupBy(group, "column_a", "column_b", "a", "b").agg(F.count(F.lit(1)).alias("o")))
+    return (counts.select(group, "_rows", cells).select(group, "_rows", "cell.*")
+            .groupBy(group, "column_a", "column_b", "a", "b").agg(F.sum("_rows").alias("o")))
 
 
 def cramers_v_from_counts(counts: DataFrame, group: str = "split") -> DataFrame:

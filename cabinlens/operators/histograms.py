@@ -222,9 +222,11 @@ def score_distribution(summary: DataFrame, bins: int = 20, group: str = "split",
     """Per group: ``bins`` equal bins of the row mean between its min and max, and one
     bin per distinct row median, with counts by label.
 
-    A constant mean is widened by 0.5 on each side.
+    A constant mean is widened by 0.5 on each side.  Rows are counted once per pair of
+    mean and median; everything else follows from these counts.
     """
-    rows = summary.where(F.col("rating_mean").isNotNull() & F.col("rating_median").isNotNull())
+    known = F.col("rating_mean").isNotNull() & F.col("rating_median").isNotNull()
+    rows = summary.groupBy(group, label, "rating_mean", "rating_median").agg(F.count_if(known).alias("rows")).where("rows > 0")
     stats = rows.groupBy(group).agg(F.min("rating_mean").alias("_lo"), F.max("rating_mean").alias("_hi"))
     same = F.col("_hi") == F.col("_lo")
     stats = stats.select(group, F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("lo"),
@@ -232,14 +234,14 @@ def score_distribution(summary: DataFrame, bins: int = 20, group: str = "split",
     k = F.lit(bins).cast("bigint")
     with_bin = rows.join(F.broadcast(stats), group).withColumn(
         "bin", equal_bin_index(F.col("rating_mean"), F.col("lo"), F.col("hi"), k))
-    mean_counts = with_bin.groupBy(group, "bin", "lo", "hi", label).agg(F.count(F.lit(1)).alias("rows"))
+    mean_counts = with_bin.groupBy(group, "bin", "lo", "hi", label).agg(F.sum("rows").alias("rows"))
     step = (F.col("hi") - F.col("lo")) / bins
     means = mean_counts.select(
         group, F.lit("mean").alias("statistic"),
         (F.col("lo") + F.col("bin") * step).alias("bin_start"),
         F.when(F.col("bin") == bins - 1, F.col("hi")).otherwise(F.col("lo") + (F.col("bin") + 1) * step)
         .alias("bin_end"), label, "rows")
-    medians = (rows.groupBy(group, "rating_median", label).agg(F.count(F.lit(1)).alias("rows"))
+    medians = (rows.groupBy(group, "rating_median", label).agg(F.sum("rows").alias("rows"))
                .select(group, F.lit("median").alias("statistic"),
                        F.col("rating_median").alias("bin_start"), F.col("rating_median").alias("bin_end"),
                        label, "rows"))

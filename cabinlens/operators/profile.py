@@ -123,13 +123,31 @@ def class_balance(df: DataFrame, label: str = "satisfied", group: str = "split")
             .select(group, label, "rows", (F.col("rows") / F.col("_total")).alias("share")))
 
 
-def _value_key(df: DataFrame, name: str) -> Column:
-    """A value as exact text for distinct counting; NaN and NULL map to NULL."""
+def _value_key(df: DataFrame, name: str) -> tuple[str, Column]:
+    """A value for distinct counting, as a number where one holds it exactly, and its type; NaN and NULL map to NULL."""
     c = F.col(name)
     dtype = df.schema[name].dataType
     if isinstance(dtype, _FLOATING):
-        c = F.when(F.isnan(c), F.lit(None)).when(c == 0, F.lit(0.0)).otherwise(c)
-    return c.cast("string")
+        return "double", F.when(~F.isnan(c), c.cast("double"))
+    if isinstance(dtype, T.TimestampType):
+        return "bigint", F.unix_micros(c)
+    kind = "bigint" if isinstance(dtype, T.IntegralType) else "string"
+    return kind, c.cast(kind)
+
+
+def _distinct_values(df: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
+    """(group, column, distinct) for the columns that have values.
+
+    Every column is read by tasks of its own, which hold the distinct values of that column only.
+    """
+    kinds: dict[str, list[DataFrame]] = {}
+    for k, name in enumerate(names):
+        kind, value = _value_key(df, name)
+        kinds.setdefault(kind, []).append(df.select(group, F.lit(k).alias("_k"), value.alias("value")))
+    counts = [reduce(DataFrame.unionByName, values).where(F.col("value").isNotNull()).distinct()
+              .groupBy(group, "_k").agg(F.count(F.lit(1)).alias("distinct")) for values in kinds.values()]
+    column = F.element_at(F.array(*map(F.lit, names)), F.col("_k") + 1)
+    return reduce(DataFrame.unionByName, counts).select(group, column.alias("column"), "distinct")
 
 
 def raw_quality_report(df: DataFrame, group: str = "split",
@@ -146,6 +164,8 @@ def raw_quality_report(df: DataFrame, group: str = "split",
     def fractional(name: str) -> Column:
         if name not in numeric:
             return F.lit(None).cast("bigint")
+        if isinstance(df.schema[name].dataType, T.IntegralType):
+            return F.lit(0).cast("bigint")
         c = F.col(name)
         present = ~_is_missing(df, name)
         return F.count_if(present & (c % 1 != 0))
@@ -162,11 +182,7 @@ def raw_quality_report(df: DataFrame, group: str = "split",
     ])).alias("kv")
     counts = wide.select(group, "n_rows", stacked).select(group, "n_rows", "kv.*")
 
-    # Every column is read by tasks of its own, which hold the distinct values of that column only.
-    values = reduce(DataFrame.unionByName, [df.select(group, F.lit(c).alias("column"), _value_key(df, c).alias("value")) for c in names])
-    distinct = (values.where(F.col("value").isNotNull()).distinct()
-                .groupBy(group, "column").agg(F.count(F.lit(1)).alias("distinct")))
-
+    distinct = _distinct_values(df, group, names)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     type_col = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(types[n]))])
     return (counts.join(distinct, [group, "column"], "left")

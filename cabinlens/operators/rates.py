@@ -8,6 +8,7 @@ bounded by the number of levels, never by the number of survey rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from cabinlens import presets
 from cabinlens.functions.expressions import decode_flag
 
+COUNTED_TOGETHER = 3
+"""Features whose combinations of levels are counted in one pass over the rows."""
+
 
 def share_in_group(counts: DataFrame, group_cols: Sequence[str], count_col: str = "rows",
                    name: str = "share") -> DataFrame:
@@ -75,18 +79,22 @@ def pivot_mean_sem(df: DataFrame, row: str, col: str, group: str = "split",
 
 def level_rates(df: DataFrame, features: Sequence[str], group: str = "split",
                 label: str = presets.TARGET) -> DataFrame:
-    """Rows and label share per feature level, for many features in one scan.
+    """Rows and label share per feature level, for many features.
 
-    The features are unpivoted into (feature, level) text pairs, so a single
-    aggregation covers them all; NULL levels are left out.
+    Rows are counted per combination of the levels of a few features, and only these
+    counts are unpivoted into (feature, level) text pairs; NULL levels are left out.
     """
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("level"))
-        for c in features
-    ])).alias("kv")
-    long = df.select(group, label, stacked).select(group, label, "kv.*")
-    long = long.where(F.col("level").isNotNull())
-    return label_counts(long, [group, "feature", "level"], label)
+    features, parts = list(features), []
+    for start in range(0, len(features), COUNTED_TOGETHER):
+        some = features[start:start + COUNTED_TOGETHER]
+        stacked = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("level")) for c in some
+        ])).alias("kv")
+        counts = df.groupBy(group, label, *some).agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(counts.select(group, label, "rows", stacked).select(group, label, "rows", "kv.*"))
+    long = reduce(DataFrame.unionByName, parts).where(F.col("level").isNotNull())
+    keys = [group, "feature", "level"]
+    return share_in_group(long.groupBy(*keys, label).agg(F.sum("rows").alias("rows")), keys)
 
 
 def segment_rates(df: DataFrame, group: str = "split", label: str = presets.TARGET) -> DataFrame:
