@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabinlens import presets
-from cabinlens.operators import boosting, train
+from cabinlens.operators import boosting, evaluate, train
 from cabinlens.plans import training
 from cabinlens.plans.survey import version_rows
 
@@ -112,3 +112,9 @@ def test_large_parts_are_added_up_per_combination_of_values():
     at = np.flatnonzero(rng.random(len(x)) < 0.9)
     expected = [[np.bincount(codes[at], s[at], bins.width) for codes in bins.codes] for s in stats]
     assert np.allclose(bins.sums(at, stats), expected)
+
+
+def test_auc_of_counted_rows(spark):
+    counted = spark.createDataFrame([("a", 0.1, 0, 3), ("a", 0.4, 1, 2), ("a", 0.4, 0, 5), ("a", 0.9, 1, 4)], "split string, probability double, satisfied int, n long")
+    single = counted.selectExpr("explode(sequence(1, n)) as copy", "*")
+    assert evaluate.roc_auc(counted, weight="n").collect() == evaluate.roc_auc(single).collect()
