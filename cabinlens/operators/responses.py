@@ -11,6 +11,13 @@ from pyspark.sql import types as T
 ROWS_PER_TASK = 500_000
 
 
+def _together(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
+    """``rows`` with equal values of ``columns`` in one task, in tasks of about ``ROWS_PER_TASK`` rows."""
+    exact = [c for c in columns if not isinstance(rows.schema[c].dataType, T.FractionalType)]  # 0.0 and -0.0 are equal
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_rows // ROWS_PER_TASK)
+    return rows.repartition(tasks, *exact) if exact else rows
+
+
 def each_response_once(rows: DataFrame, landed: str = "loaded_at", arrivals: str = "arrivals") -> DataFrame:
     """One row per set of rows that agree in everything but the time they landed.
 
@@ -22,22 +29,23 @@ def each_response_once(rows: DataFrame, landed: str = "loaded_at", arrivals: str
     """
     columns = [c for c in rows.columns if c != arrivals]
     answers = [c for c in columns if c != landed]
-    exact = [c for c in answers if not isinstance(rows.schema[c].dataType, T.FractionalType)]  # 0.0 and -0.0 are equal
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // ROWS_PER_TASK)
-    together = rows.repartition(tasks, *exact) if exact else rows
-    found = together.groupBy(*answers).agg(F.min(landed).alias(landed), F.count(F.lit(1)).alias(arrivals))
+    found = _together(rows, answers, rows.count()).groupBy(*answers).agg(F.min(landed).alias(landed), F.count(F.lit(1)).alias(arrivals))
     return found.select(*columns, arrivals)
 
 
-def overlap(learned: DataFrame, scored: DataFrame, inputs: Sequence[str], label: str, prediction: str = "prediction") -> DataFrame:
+def overlap(learned: DataFrame, scored: DataFrame, inputs: Sequence[str], label: str, prediction: str = "prediction",
+            repeated: bool = False) -> DataFrame:
     """How many rows of ``scored`` have inputs that occur in ``learned``, and how accurate their predictions are.
 
     Both tables are counted per distinct input in one shuffle, so neither has to fit in
-    memory and an input that very many rows share is added up before it.  NULLs are equal.
+    memory.  NULLs are equal.  Inputs that are mostly ``repeated`` are added up before the shuffle.
+    Others are brought together first and counted in tasks of about ``ROWS_PER_TASK`` rows.
     """
     right = (F.col(label) == F.col(prediction)).cast("long")
     both = learned.select(*inputs, F.lit(1).alias("seen"), F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("right")) \
         .union(scored.select(*inputs, F.lit(0), F.lit(1).cast("long"), F.coalesce(right, F.lit(0))))
+    if not repeated:
+        both = _together(both, inputs, learned.count() + scored.count())
     each = both.groupBy(*inputs).agg(F.max("seen").alias("seen"), F.sum("rows").alias("rows"), F.sum("right").alias("right"))
 
     def total(column: str, seen: int):

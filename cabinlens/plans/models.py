@@ -115,7 +115,7 @@ def test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     for label, mv in presets.MODEL_VERSIONS.items():
         learned = version_rows(spark, data_dir, label, ("train",))
         test = trees.score(version_rows(spark, data_dir, label, ("test",)), ensemble_of(spark, data_dir, label), [*mv.inputs, presets.TARGET])
-        found.append(overlap(learned, test, mv.inputs, presets.TARGET).select(F.lit(label).alias("model_version"), "*"))
+        found.append(overlap(learned, test, mv.inputs, presets.TARGET, repeated=mv.countable).select(F.lit(label).alias("model_version"), "*"))
     return reduce(DataFrame.unionByName, found)
 
 

@@ -106,3 +106,13 @@ def test_responses_are_grouped_in_tasks_of_bounded_size(spark, monkeypatch):
     once = responses.each_response_once(rows)
     assert once.rdd.getNumPartitions() == 30
     assert {(r.id, r.delay, r.arrivals) for r in once.collect()} == {(k, 0.0, 2) for k in range(150)}
+
+
+def test_overlap_is_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(responses, "ROWS_PER_TASK", 10)
+    learned = spark.range(200).selectExpr("id as x", "id / 2 as y")
+    scored = spark.range(100, 300).selectExpr("id as x", "id / 2 as y", "id % 2 as label", "0 as prediction")
+    spread, added = (responses.overlap(learned, scored, ["x", "y"], "label", repeated=r) for r in (False, True))
+    plan = spread._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and ", 40" in plan
+    assert spread.collect() == added.collect() == [(200, 100, 0.5, 0.5, 0.5)]
